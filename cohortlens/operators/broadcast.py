@@ -21,8 +21,15 @@ def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as it is."""
-    if row_count_at_most(df, max_rows):
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
+                      bounded_by: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` as it is.
+
+    ``bounded_by`` names a cheaper table with at least as many rows as
+    ``df`` (the input ``df`` was derived from by filters, joins on its key or
+    grouping); its count is checked instead, so the check never runs the plan
+    of ``df`` itself.
+    """
+    if row_count_at_most(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df

@@ -55,9 +55,13 @@ def select_cohort(cohorts: DataFrame, empresa: str, anio: int, laboratorio: str)
 
 
 def cohort_runs(corrida: DataFrame, cohort_designs: DataFrame) -> DataFrame:
-    """(id_corrida, id_diseno, cohort...): registered runs of the cohort designs, once each."""
+    """(id_corrida, id_diseno, cohort...): registered runs of the cohort designs, once each.
+
+    Designs come from the panel manifest, one row per panel design: a small
+    table by nature, broadcast to the run register.
+    """
     runs = corrida.select("id_corrida", "id_diseno").distinct()
-    return runs.join(bounded_broadcast(cohort_designs), "id_diseno")
+    return runs.join(F.broadcast(cohort_designs), "id_diseno")
 
 
 def cohort_calls(calidades: DataFrame, corrida: DataFrame, cohort_designs: DataFrame,
@@ -65,13 +69,15 @@ def cohort_calls(calidades: DataFrame, corrida: DataFrame, cohort_designs: DataF
     """``calidades`` rows of the cohorts' runs and designs, each as often as it occurs.
 
     A run registered with two designs contributes only the calls of the
-    cohort design; repeated run rows do not repeat calls.
+    cohort design; repeated run rows do not repeat calls.  The cohort runs
+    are broadcast when the run register is small enough (it bounds them);
+    otherwise the calls join them by shuffle.
     """
     runs = cohort_runs(corrida, cohort_designs)
     if not keep_cohort:
-        return calidades.join(bounded_broadcast(runs.select("id_corrida", "id_diseno")),
-                              ["id_corrida", "id_diseno"], "left_semi")
-    return calidades.join(bounded_broadcast(runs), ["id_corrida", "id_diseno"])
+        runs = runs.select("id_corrida", "id_diseno")
+        return calidades.join(bounded_broadcast(runs, bounded_by=corrida), ["id_corrida", "id_diseno"], "left_semi")
+    return calidades.join(bounded_broadcast(runs, bounded_by=corrida), ["id_corrida", "id_diseno"])
 
 
 def cohort_sizes(calls: DataFrame, paciente: DataFrame, group: list[str]) -> DataFrame:
@@ -120,7 +126,8 @@ def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFra
     calls = cohort_calls(calidades, corrida, cohort_designs)
     sizes = cohort_sizes(calls, paciente, COHORT)
     counts = carrier_counts(quality_calls(calls, min_dp, min_alt), COHORT)
-    freq = counts.join(bounded_broadcast(sizes), COHORT).withColumn("frecuencia", frequency_percent("cantidad_pacientes", "d"))
+    # One size per cohort, and cohorts are at most the designs: broadcast.
+    freq = counts.join(F.broadcast(sizes), COHORT).withColumn("frecuencia", frequency_percent("cantidad_pacientes", "d"))
     common = freq.filter(F.col("frecuencia") >= min_pct).drop("d")
     return annotate_variants(common, variantes, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
 

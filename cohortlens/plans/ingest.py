@@ -181,10 +181,27 @@ STAGE_ONE = "stage_one"
 STAGE_TWO = "stage_two"
 
 
-def save_stage(df: DataFrame, path: str) -> DataFrame:
-    """Writes a stage to Parquet and returns it read back, which cuts the lineage."""
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+def save_stage(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes a stage to Parquet and returns it read back, which cuts the lineage.
+
+    ``partition_by`` lays the files out by those columns (``id_diseno`` for
+    calls), so a later filter or join on them reads only the matching folders.
+    """
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def tables_from_stage_two(stage_two: DataFrame, release_date, ref_build: str = DEFAULT_REF_BUILD) -> "IngestResult":
+    """The three warehouse tables of a (saved) stage two."""
+    return IngestResult(
+        calidades=quality_table(stage_two, ref_build).select(*columns("calidades")),
+        variantes=variant_table(stage_two, ref_build).select(*columns("variantes")),
+        clinvar=clinvar_table(stage_two, release_date).select(*columns("clinvar")),
+        stage_two=stage_two,
+    )
 
 
 def ingest_calls(call_rows: DataFrame | None, release_date, ref_build: str = DEFAULT_REF_BUILD,
@@ -219,11 +236,6 @@ def ingest_calls(call_rows: DataFrame | None, release_date, ref_build: str = DEF
             stage_one = save_stage(stage_one, save_stage_one)
         stage_two = clean_calls(stage_one)
         if save_stage_two is not None:
-            stage_two = save_stage(stage_two, save_stage_two)
+            stage_two = save_stage(stage_two, save_stage_two, partition_by=["id_diseno"])
 
-    return IngestResult(
-        calidades=quality_table(stage_two, ref_build).select(*columns("calidades")),
-        variantes=variant_table(stage_two, ref_build).select(*columns("variantes")),
-        clinvar=clinvar_table(stage_two, release_date).select(*columns("clinvar")),
-        stage_two=stage_two,
-    )
+    return tables_from_stage_two(stage_two, release_date, ref_build)
