@@ -48,7 +48,7 @@ def timestamp_lit(value: str | _dt.datetime) -> Column:
 
 def report_row_date(text: Column) -> Column:
     """Row dates of a submitter report, ``MM/dd/yy``."""
-    return F.try_to_date(text, F.lit("MM/dd/yy"))
+    return F.try_to_date(text, "MM/dd/yy")
 
 
 # Justification written on every benign assertion of a submission.

@@ -265,3 +265,232 @@ def annotated_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every variant with its design-wide good-quality patient count and ClinVar annotation."""
     w = _warehouse(spark, tables_dir)
     return cohort.annotated_carriers(w.calidades, w.variantes, w.clinvar)
+
+
+def cohort_frequency_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort frequency result written as one tab-separated export (NA for null), ordered
+    by patient count; returns its rows.
+
+    The export holds only variants carried by at least a fifth of the cohort,
+    a number bounded by how many variants one patient carries, so it is
+    written as a single ordered file.
+    """
+    from cohortlens.sources.delimited import write_delimited
+    result = population_frequency(spark, tables_dir)
+    out = work_dir(spark, "frequency_export")
+    ordered = result.orderBy(F.desc("cantidad_pacientes"), *[F.asc(k) for k in VK])
+    write_delimited(ordered, out, sep="\t", null_value="NA", single_file=True)
+    return result
+
+
+# ---------------------------------------------------------------- names and submission
+
+
+def _candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort candidates for naming: the population frequency rows, saved once."""
+    out = work_dir(spark, "candidates")
+    return ingest.save_stage(population_frequency(spark, tables_dir), out)
+
+
+def _named(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlens.plans import naming
+    named = naming.normalize_names(_candidates(spark, tables_dir), Inputs(spark, tables_dir).hgvs_responses)
+    return ingest.save_stage(named, work_dir(spark, "named"))
+
+
+def build_hgvs_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The standard name each stored normaliser answer gives, or null."""
+    from cohortlens.plans import naming
+    return naming.build_hgvs_lookup(Inputs(spark, tables_dir).hgvs_responses)
+
+
+def normalize_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cohort candidates with genomic description and standard name, written as CSV."""
+    from cohortlens.sources.delimited import write_delimited
+    named = _named(spark, tables_dir)
+    write_delimited(named, work_dir(spark, "normalized_csv"), sep=",")
+    return named
+
+
+def _submission(spark: SparkSession, tables_dir: str):
+    from cohortlens.plans import submission
+    return submission.prepare_submission(_named(spark, tables_dir), Inputs(spark, tables_dir).gene_hits,
+                                         CONDITION, EVALUATION_DATE)
+
+
+def _write_csv_and_return(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    from cohortlens.sources.delimited import write_delimited
+    out = work_dir(spark, name)
+    write_delimited(df, out, sep=",")
+    return df
+
+
+def submission_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One candidate per standard name with cleaned, checked gene and an accepted flag."""
+    return _submission(spark, tables_dir).candidates
+
+
+def submission_variant_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The variant sheet of the submission, written as CSV."""
+    return _write_csv_and_return(spark, _submission(spark, tables_dir).variant_sheet, "variant_sheet")
+
+
+def submission_evidence_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The experimental-evidence sheet of the submission, written as CSV."""
+    return _write_csv_and_return(spark, _submission(spark, tables_dir).evidence_sheet, "evidence_sheet")
+
+
+def submission_rejected_hgvs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidates without a standard name, written as CSV even when empty."""
+    return _write_csv_and_return(spark, _submission(spark, tables_dir).rejected_hgvs, "rejected_hgvs")
+
+
+def submission_rejected_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top candidates whose significance is not on the allow-list, written as CSV."""
+    return _write_csv_and_return(spark, _submission(spark, tables_dir).rejected_significance, "rejected_significance")
+
+
+def submission_significance_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted candidates per significance label, written as CSV."""
+    return _write_csv_and_return(spark, _submission(spark, tables_dir).significance_counts, "significance_counts")
+
+
+def check_gene_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored gene name cleaned and checked against gene search results."""
+    from cohortlens.plans import submission
+    inputs = Inputs(spark, tables_dir)
+    genes_ = inputs.variant_store.select("gen").distinct()
+    return submission.check_gene_symbols(genes_, inputs.gene_hits, "gen", cleaned_as="cleaned",
+                                         checked_as="checked").select("gen", "cleaned", "checked")
+
+
+# ---------------------------------------------------------------- returned reports
+
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlens.plans import reconcile
+    return reconcile.parse_reports(Inputs(spark, tables_dir).report_lines)
+
+
+def parse_submitter_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per record of the returned submitter reports."""
+    return _records(spark, tables_dir)
+
+
+def reconcile_report_accessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``reporte_clinvar`` update rows, written."""
+    from cohortlens.plans import reconcile
+    rows = reconcile.report_accessions(_records(spark, tables_dir))
+    return ingest.save_stage(rows, work_dir(spark, "reporte_clinvar_update"))
+
+
+def reconcile_report_clinvar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``clinvar`` update rows from the reports, written."""
+    from cohortlens.plans import reconcile
+    rows = reconcile.report_clinvar_rows(_records(spark, tables_dir))
+    return ingest.save_stage(rows, work_dir(spark, "clinvar_update"))
+
+
+def reconcile_report_variant_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant keys matched to their new ClinVar ids through the reported names, written."""
+    from cohortlens.plans import reconcile
+    matches = reconcile.match_reported_variants(_named(spark, tables_dir),
+                                                reconcile.report_clinvar_rows(_records(spark, tables_dir)))
+    return ingest.save_stage(matches, work_dir(spark, "variantes_update"))
+
+
+# ---------------------------------------------------------------- loading
+
+
+def _variant_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.ingest_calls(Inputs(spark, tables_dir).call_rows, RELEASE_DATE).variantes
+
+
+def upsert_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored variants plus the new keys of the ingested batch, written to a new location."""
+    from cohortlens.operators.upkeep import upsert_keep_stored
+    merged = upsert_keep_stored(Inputs(spark, tables_dir).variant_store, _variant_batch(spark, tables_dir), VK, LOAD_TIME)
+    return ingest.save_stage(merged, work_dir(spark, "variantes_merged"))
+
+
+def _clinvar_order():
+    return [F.col("CLNSIG").asc_nulls_first(), F.col("CLNHGVS").asc_nulls_first()]
+
+
+def upsert_clinvar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ClinVar records merged with the ingested batch, newer or equal release winning."""
+    from cohortlens.operators.upkeep import upsert_newer
+    batch = ingest.ingest_calls(Inputs(spark, tables_dir).call_rows, RELEASE_DATE).clinvar
+    merged = upsert_newer(Inputs(spark, tables_dir).clinvar_store, batch, "id_clinvar", "clinvar_date", LOAD_TIME,
+                          _clinvar_order())
+    return ingest.save_stage(merged, work_dir(spark, "clinvar_merged"))
+
+
+def merge_report_clinvar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored ClinVar records merged with the records of returned reports."""
+    from cohortlens.operators.upkeep import upsert_newer
+    from cohortlens.plans import reconcile
+    c = F.col
+    batch = reconcile.report_clinvar_rows(_records(spark, tables_dir))
+    batch = batch.filter(c("id_clinvar").isNotNull() & c("CLNSIG").isNotNull() & c("CLNHGVS").isNotNull())
+    order = [c("clinvar_date").desc_nulls_last()] + _clinvar_order()
+    merged = upsert_newer(Inputs(spark, tables_dir).clinvar_store, batch, "id_clinvar", "clinvar_date", LOAD_TIME, order)
+    return ingest.save_stage(merged, work_dir(spark, "clinvar_merged"))
+
+
+def apply_clinvar_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merged variants with the ClinVar ids the returned reports matched, written anew."""
+    from cohortlens.operators import upkeep
+    merged = upsert_variants(spark, tables_dir)
+    matches = reconcile_report_variant_ids(spark, tables_dir)
+    updated = upkeep.apply_clinvar_ids(merged, matches)
+    return ingest.save_stage(updated, work_dir(spark, "variantes_updated"))
+
+
+def load_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``paciente`` table from the supplied register; rule-breaking rows quarantined."""
+    from cohortlens.operators import upkeep
+    table, quarantine = upkeep.load_patients(Inputs(spark, tables_dir).patients, LOAD_TIME)
+    out = work_dir(spark, "paciente")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return ingest.save_stage(table, f"{out}/table")
+
+
+def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``corrida`` table from the supplied register; over-long run ids quarantined."""
+    from cohortlens.operators import upkeep
+    table, quarantine = upkeep.load_runs(Inputs(spark, tables_dir).runs, LOAD_TIME)
+    out = work_dir(spark, "corrida")
+    quarantine.write.parquet(f"{out}/quarantine")
+    return ingest.save_stage(table, f"{out}/table")
+
+
+# ---------------------------------------------------------------- rule checks
+
+
+def warehouse_column_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values of the built warehouse tables that break a NOT NULL or length rule, counted."""
+    from cohortlens.operators.upkeep import column_violation_counts
+    tables = _warehouse(spark, tables_dir, with_reports=True).tables()
+    parts = [column_violation_counts(df, name) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary key values held by two or more rows of the built warehouse tables."""
+    from cohortlens.operators.upkeep import key_violations
+    tables = _warehouse(spark, tables_dir, with_reports=True).tables()
+    parts = [key_violations(df, name) for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def warehouse_orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan rows of each of the six foreign keys of the built warehouse tables."""
+    from cohortlens.operators.upkeep import orphan_rows
+    return orphan_rows(_warehouse(spark, tables_dir, with_reports=True).tables())
