@@ -79,7 +79,6 @@ def bases_from_indices(gt_indices: Column, ref: Column, alt: Column) -> Column:
     The separator (``/`` or ``|``) is kept, so a phased genotype stays phased.
     An index past the ALT list gives null for the whole genotype.
     """
-    sep = F.when(gt_indices.contains("|"), F.lit("|")).otherwise(F.lit("/"))
     parts = F.split(gt_indices, r"[/|]", -1)
     alleles = F.concat(F.array(ref), F.split(alt, ",", -1))
     mapped = F.transform(
@@ -89,4 +88,5 @@ def bases_from_indices(gt_indices: Column, ref: Column, alt: Column) -> Column:
         ),
     )
     complete = F.forall(mapped, lambda m: m.isNotNull())
-    return F.when(complete, F.array_join(mapped, sep))
+    joined = F.when(gt_indices.contains("|"), F.array_join(mapped, "|")).otherwise(F.array_join(mapped, "/"))
+    return F.when(complete, joined)

@@ -494,3 +494,25 @@ def warehouse_orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orphan rows of each of the six foreign keys of the built warehouse tables."""
     from cohortlens.operators.upkeep import orphan_rows
     return orphan_rows(_warehouse(spark, tables_dir, with_reports=True).tables())
+
+
+# ---------------------------------------------------------------- VCF text
+
+
+def vcf_to_call_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw VCF text flattened into the flat call table, written per sample."""
+    from cohortlens.plans import vcf_load
+    from cohortlens.sources.call_files import write_call_table
+    flat = ingest.save_stage(vcf_load.vcf_to_call_table(Inputs(spark, tables_dir).vcf_lines), work_dir(spark, "vcf_flat"))
+    write_call_table(flat, work_dir(spark, "flat_call_table"))
+    return flat
+
+
+def vcf_to_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw VCF text of design 1 loaded into ``calidades`` rows through the flat call table."""
+    from cohortlens.plans import vcf_load
+    from cohortlens.sources.call_files import write_call_table
+    flat = ingest.save_stage(vcf_load.vcf_to_call_table(Inputs(spark, tables_dir).vcf_lines), work_dir(spark, "vcf_flat"))
+    write_call_table(flat, work_dir(spark, "flat_call_table"))
+    calidades = vcf_load.vcf_to_quality_table(flat, design_id=1)
+    return ingest.save_stage(calidades, work_dir(spark, "vcf_calidades"))

@@ -72,8 +72,12 @@ def dedup_calls(calls: DataFrame, file_column: str = "path") -> DataFrame:
 
 def concatenated_calls(call_rows: DataFrame) -> DataFrame:
     """Stage one: tagged call rows, one per record and file."""
-    tagged = tag_with_sample(null_missing_text(call_rows))
-    return dedup_calls(tagged).select(*STAGE_ONE_COLUMNS)
+    return concatenated_from_tagged(tag_with_sample(call_rows))
+
+
+def concatenated_from_tagged(tagged: DataFrame) -> DataFrame:
+    """Stage one of rows already tagged with patient, run and design (``NA`` still text)."""
+    return dedup_calls(null_missing_text(tagged)).select(*STAGE_ONE_COLUMNS)
 
 
 def clean_calls(stage_one: DataFrame) -> DataFrame:
