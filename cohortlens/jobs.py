@@ -516,3 +516,15 @@ def vcf_to_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_call_table(flat, work_dir(spark, "flat_call_table"))
     calidades = vcf_load.vcf_to_quality_table(flat, design_id=1)
     return ingest.save_stage(calidades, work_dir(spark, "vcf_calidades"))
+
+
+# ---------------------------------------------------------------- the whole loop
+
+
+def full_warehouse_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole loop, VCF text to updated ClinVar ids, run twice; per cycle and table the
+    row count and its NOT NULL / length, key and foreign key violations."""
+    from cohortlens.plans.cycle import CycleSettings, full_cycle
+    settings = CycleSettings(RELEASE_DATE, LOAD_TIME, EVALUATION_DATE, CONDITION,
+                             COHORT_EMPRESA, COHORT_ANIO, COHORT_LABORATORIO)
+    return full_cycle(Inputs(spark, tables_dir), work_dir(spark, "cycle"), settings)
