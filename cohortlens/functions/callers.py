@@ -13,8 +13,13 @@ from cohortlens.schemas import CALLERS
 
 
 def caller_flag(caller_set: Column, token: str) -> Column:
-    """1 when the comma-separated caller list holds ``token`` exactly, else 0 (null too)."""
-    return F.coalesce(F.array_contains(F.split(caller_set, ",", -1), token).cast("int"), F.lit(0))
+    """1 when the comma-separated caller list holds ``token`` exactly, else 0 (null too).
+
+    ``,a,b,`` contains ``,t,`` exactly when ``t`` is one of the tokens, so no
+    list is built per row.
+    """
+    wrapped = F.concat(F.lit(","), caller_set, F.lit(","))
+    return F.coalesce(wrapped.contains(f",{token},").cast("int"), F.lit(0))
 
 
 def caller_flags(caller_set: Column) -> dict[str, Column]:

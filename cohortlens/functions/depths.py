@@ -14,16 +14,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
-
-
 def whole_number(text: Column) -> Column:
-    """Text holding a whole number as an int; null otherwise (or if out of range)."""
-    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))
+    """Text holding a whole number (optional sign, digits, surrounding spaces) as an int;
+    null otherwise, or when out of range.  ``try_cast`` rejects decimals and exponents."""
+    return text.try_cast("int")
 
 
 def allele_depth_item(ad: Column, index: int) -> Column:
-    """Item ``index`` (0 reference, 1 alternate) of an ``AD`` list, null when absent."""
+    """Item ``index`` (0 reference, 1 alternate) of an ``AD`` list, null when absent.
+
+    Plain substring functions, no splitting: depths are read for every call.
+    """
+    if index == 0:
+        return F.substring_index(ad, ",", 1)
+    if index == 1:
+        return F.when(F.instr(ad, ",") > 0, F.substring_index(F.substring_index(ad, ",", 2), ",", -1))
     return F.get(F.split(ad, ",", -1), index)
 
 

@@ -19,7 +19,11 @@ from pyspark.sql import functions as F
 
 
 def clinvar_id(vcf_id: Column) -> Column:
+    """The rules above; a value without ``rs`` or ``;-`` (the common case) skips the patterns."""
     stripped = F.regexp_replace(F.regexp_replace(vcf_id, ";-", ""), "rs.+;", "")
-    return F.when(vcf_id.contains("."), F.lit(None).cast("string")).when(
-        ~stripped.rlike("rs.+"), stripped
+    plain = ~vcf_id.contains("rs") & ~vcf_id.contains(";-")
+    return (
+        F.when(vcf_id.contains("."), F.lit(None).cast("string"))
+        .when(plain, vcf_id)
+        .when(~stripped.rlike("rs.+"), stripped)
     )

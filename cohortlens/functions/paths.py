@@ -20,38 +20,65 @@ def path_segments(path: Column) -> Column:
     return F.split(path, SEGMENT_SEPARATOR, -1)
 
 
+def _slashed(path: Column) -> Column:
+    """The path with ``/`` as its only separator (a plain substring replace)."""
+    return F.replace(path, F.lit("\\"), F.lit("/"))
+
+
+def _segment_from_end(path: Column, k: int) -> Column:
+    """Segment ``k`` from the end (1 is the last), or null when the path is shorter.
+
+    Plain substring functions: these run once per call row.
+    """
+    p = _slashed(path)
+    separators = F.length(p) - F.length(F.replace(p, F.lit("/"), F.lit("")))
+    segment = F.substring_index(F.substring_index(p, "/", -k), "/", 1)
+    return F.when(separators >= k - 1, segment)
+
+
+def strip_ending(name: Column, ending: str) -> Column:
+    return F.when(name.endswith(ending), F.left(name, F.length(name) - len(ending))).otherwise(name)
+
+
 def strip_sample_suffixes(name: Column) -> Column:
     """Removes the annotation suffix and every ``_Step9`` from a file stem."""
     return F.replace(F.replace(name, F.lit(ANNOTATION_SUFFIX), F.lit("")), F.lit(STEP_SUFFIX), F.lit(""))
 
 
 def call_file_patient(path: Column) -> Column:
-    last = F.try_element_at(path_segments(path), F.lit(-1))
-    stem = F.regexp_replace(last, r"_VariantsToTable_final\.txt$", "")
-    return strip_sample_suffixes(stem)
+    return strip_sample_suffixes(strip_ending(_segment_from_end(path, 1), CALL_FILE_ENDING))
 
 
 def call_file_run(path: Column) -> Column:
     """The third segment from the end: ``<run>/<any>/<file>``."""
-    return F.try_element_at(path_segments(path), F.lit(-3))
+    return _segment_from_end(path, 3)
+
+
+DESIGN_SEGMENT = "/design_"
 
 
 def call_file_design(path: Column) -> Column:
-    """The number NN of the first ``design_NN`` segment, or null."""
-    digits = F.regexp_extract(path, r"(^|[/\\])design_([0-9]+)([/\\]|$)", 2)
-    return F.when(digits != "", digits.try_cast("int"))
+    """The number NN of the first ``design_NN`` segment, or null.
+
+    Substring functions only: the text after ``/design_`` up to the next
+    separator must be a whole number.
+    """
+    p = F.concat(F.lit("/"), _slashed(path))
+    at = F.instr(p, DESIGN_SEGMENT)
+    rest = F.substring(p, at + len(DESIGN_SEGMENT), F.lit(1 << 30))
+    digits = F.substring_index(rest, "/", 1)
+    return F.when((at > 0) & digits.rlike("^[0-9]+$"), digits.try_cast("int"))
 
 
 def vcf_patient(path: Column) -> Column:
     """VCF file name without ``.vcf``, the annotation suffix and every ``_Step9``."""
-    last = F.try_element_at(path_segments(path), F.lit(-1))
-    return strip_sample_suffixes(F.regexp_replace(last, r"\.vcf$", ""))
+    return strip_sample_suffixes(strip_ending(_segment_from_end(path, 1), ".vcf"))
 
 
 def vcf_run(path: Column) -> Column:
     """The folder holding the VCF file."""
-    return F.try_element_at(path_segments(path), F.lit(-2))
+    return _segment_from_end(path, 2)
 
 
 def file_name(path: Column) -> Column:
-    return F.try_element_at(path_segments(path), F.lit(-1))
+    return _segment_from_end(path, 1)
