@@ -37,15 +37,12 @@ def _warehouse(spark: SparkSession, tables_dir: str, with_reports: bool = False)
 
     Every table derived from the calls reads the saved stage two (laid out
     by design), so the raw call rows are read and deduplicated only once per
-    job and cohort filters read only their designs' folders.  The design
-    table is small and saved too.
+    job and cohort filters read only their designs' folders.
     """
     out = work_dir(spark, "warehouse")
     inputs = Inputs(spark, tables_dir)
     ingested = ingest.ingest_calls(inputs.call_rows, RELEASE_DATE, save_stage_two=f"{out}/stage_two")
-    w = build_warehouse(inputs, RELEASE_DATE, with_reports=with_reports, ingested=ingested)
-    w.diseno = ingest.save_stage(w.diseno, f"{out}/diseno")
-    return w
+    return build_warehouse(inputs, RELEASE_DATE, with_reports=with_reports, ingested=ingested)
 
 
 def _normalized_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
