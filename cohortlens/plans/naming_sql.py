@@ -59,7 +59,7 @@ SELECT n.*, CASE WHEN l1.hgvs <> '' THEN l1.hgvs
 FROM named n LEFT JOIN lookup l1 ON l1.query = n.variante LEFT JOIN lookup l2 ON l2.query = n.CLNHGVS
 """
 
-_CLEANED = """(CASE WHEN gen IS NULL OR contains(gen, '-') THEN NULL
+CLEANED_GENE_SQL = """(CASE WHEN gen IS NULL OR contains(gen, '-') THEN NULL
                WHEN split_part(gen, '.', 1) = 'DDX58' THEN 'RIGI' ELSE split_part(gen, '.', 1) END)"""
 
 GENE_HITS_SUMMARY_SQL = """
@@ -75,7 +75,7 @@ def checked_gene_sql(cleaned: str, mismatch: str) -> str:
 
 CHECK_GENE_SYMBOLS_SQL = f"""
 WITH g AS (SELECT DISTINCT gen FROM variant_store),
-c AS (SELECT gen, {_CLEANED} AS cleaned FROM g),
+c AS (SELECT gen, {CLEANED_GENE_SQL} AS cleaned FROM g),
 h AS ({GENE_HITS_SUMMARY_SQL})
 SELECT c.gen, c.cleaned, {checked_gene_sql('c.cleaned', 'h.mismatch')} AS checked
 FROM c LEFT JOIN h ON h.query = c.cleaned

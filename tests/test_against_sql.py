@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import cohort_sql, ingest_sql, naming_sql, panels_sql
+from cohortlens.plans import cohort_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql
 from helpers import data_dir, diff_rows, duck_with_views, sql_rows
 
 CASES = {
@@ -38,6 +38,29 @@ CASES = {
     "build_hgvs_lookup": (jobs.build_hgvs_lookup, naming_sql.HGVS_LOOKUP_SQL),
     "normalize_names": (jobs.normalize_names, naming_sql.NORMALIZE_NAMES_SQL),
     "check_gene_symbols": (jobs.check_gene_symbols, naming_sql.CHECK_GENE_SYMBOLS_SQL),
+    "cohort_frequency_export": (jobs.cohort_frequency_export, cohort_sql.POPULATION_FREQUENCY_SQL),
+    "submission_candidates": (jobs.submission_candidates, submission_sql.SUBMISSION_CANDIDATES_SQL),
+    "submission_variant_sheet": (jobs.submission_variant_sheet, submission_sql.SUBMISSION_VARIANT_SHEET_SQL),
+    "submission_evidence_sheet": (jobs.submission_evidence_sheet, submission_sql.SUBMISSION_EVIDENCE_SHEET_SQL),
+    "submission_rejected_hgvs": (jobs.submission_rejected_hgvs, submission_sql.SUBMISSION_REJECTED_HGVS_SQL),
+    "submission_rejected_significance": (jobs.submission_rejected_significance,
+                                         submission_sql.SUBMISSION_REJECTED_SIGNIFICANCE_SQL),
+    "submission_significance_counts": (jobs.submission_significance_counts,
+                                       submission_sql.SUBMISSION_SIGNIFICANCE_COUNTS_SQL),
+    "parse_submitter_reports": (jobs.parse_submitter_reports, submission_sql.SUBMITTER_REPORTS_SQL),
+    "reconcile_report_accessions": (jobs.reconcile_report_accessions, submission_sql.REPORT_ACCESSIONS_SQL),
+    "reconcile_report_clinvar": (jobs.reconcile_report_clinvar, submission_sql.REPORT_CLINVAR_SQL),
+    "reconcile_report_variant_ids": (jobs.reconcile_report_variant_ids, submission_sql.REPORT_VARIANT_IDS_SQL),
+    "load_patients": (jobs.load_patients, upkeep_sql.LOAD_PATIENTS_SQL),
+    "load_runs": (jobs.load_runs, upkeep_sql.LOAD_RUNS_SQL),
+    "dedup_quality_rows": (jobs.dedup_quality_rows, upkeep_sql.DEDUP_QUALITY_ROWS_SQL),
+    "upsert_variants": (jobs.upsert_variants, upkeep_sql.UPSERT_VARIANTS_SQL),
+    "upsert_clinvar": (jobs.upsert_clinvar, upkeep_sql.UPSERT_CLINVAR_SQL),
+    "merge_report_clinvar": (jobs.merge_report_clinvar, upkeep_sql.MERGE_REPORT_CLINVAR_SQL),
+    "apply_clinvar_ids": (jobs.apply_clinvar_ids, upkeep_sql.APPLY_CLINVAR_IDS_SQL),
+    "warehouse_column_violations": (jobs.warehouse_column_violations, upkeep_sql.WAREHOUSE_COLUMN_VIOLATIONS_SQL),
+    "warehouse_key_violations": (jobs.warehouse_key_violations, upkeep_sql.WAREHOUSE_KEY_VIOLATIONS_SQL),
+    "warehouse_orphan_rows": (jobs.warehouse_orphan_rows, upkeep_sql.WAREHOUSE_ORPHAN_ROWS_SQL),
 }
 
 
