@@ -77,24 +77,41 @@ _KEY = ", ".join(_q(c) for c in ["CHROM", "POS", "ID", "REF", "ALT", "FILTER", "
                                  "NR", "NV", "PL", "RO"])
 _FILE_COLS = ", ".join(_q(c) for c in CALL_FILE_COLUMNS)
 
-# Stage one: tagged rows, first line of each record per file.
-CONCATENATED_CALLS_SQL = f"""
-WITH src AS ({NORMALIZED_CALLS_SQL}),
-tagged AS (
-    SELECT *, {PATIENT_SQL} AS id_genomica, {RUN_SQL} AS id_corrida, {DESIGN_SQL} AS id_diseno FROM src
-),
+
+
+def concatenated_sql(tagged_sql: str) -> str:
+    """Stage one over rows already tagged with patient, run and design (``NA`` already null)."""
+    return f"""
+WITH tagged AS ({tagged_sql}),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY path, {_KEY} ORDER BY line_no) AS rn FROM tagged
 )
 SELECT path, line_no, id_genomica, id_corrida, id_diseno, {_FILE_COLS} FROM ranked WHERE rn = 1
 """
 
+
+# Stage one: tagged rows, first line of each record per file.
+CONCATENATED_CALLS_SQL = concatenated_sql(
+    f"SELECT *, {PATIENT_SQL} AS id_genomica, {RUN_SQL} AS id_corrida, {DESIGN_SQL} AS id_diseno "
+    f"FROM ({NORMALIZED_CALLS_SQL})"
+)
+
 _REF_TEXT = "coalesce(NR, RO, string_split(AD, ',')[1])"
 _ALT_TEXT = "coalesce(NV, AO, string_split(AD, ',')[2])"
 
+def clean_calls_sql(stage_one_sql: str) -> str:
+    """Stage two over a stage-one statement."""
+    return _CLEAN_TEMPLATE.replace("__STAGE_ONE__", stage_one_sql)
+
+
+def quality_table_sql(stage_two_sql: str) -> str:
+    """``calidades`` over a stage-two statement."""
+    return _QUALITY_TEMPLATE.replace("__STAGE_TWO__", stage_two_sql)
+
+
 # Stage two: reconciled depths, usable calls, flags and ids.
-CLEAN_CALLS_SQL = f"""
-WITH s1 AS ({CONCATENATED_CALLS_SQL}),
+_CLEAN_TEMPLATE = f"""
+WITH s1 AS (__STAGE_ONE__),
 d AS (
     SELECT *, {_whole_number(_REF_TEXT)} AS Ref_depth, {_whole_number(_ALT_TEXT)} AS Alt_depth FROM s1
 ),
@@ -125,16 +142,18 @@ WHERE NOT (Ref_depth IS NOT DISTINCT FROM 0 AND Alt_depth IS NOT DISTINCT FROM 0
   AND DP_total IS NOT NULL AND Ref_depth IS NOT NULL AND Alt_depth IS NOT NULL
   AND length(REF) <= 255 AND length(ALT) <= 255
 """
+CLEAN_CALLS_SQL = clean_calls_sql(CONCATENATED_CALLS_SQL)
 
 # calidades: one row per cleaned call.
-QUALITY_TABLE_SQL = f"""
-WITH s2 AS ({CLEAN_CALLS_SQL})
+_QUALITY_TEMPLATE = f"""
+WITH s2 AS (__STAGE_TWO__)
 SELECT id_genomica, id_corrida, id_diseno, 'hg38' AS ref_build, cromosoma, POS AS posicion, REF AS referencia,
        ALT AS alternativo, {genotype_filled_sql()} AS GT, Ref_depth AS reads_ref, Alt_depth AS reads_alt, DP,
        replace(FILTER, ',', '-') AS filter, haplotypecaller, freebayes, samtools, platypus, deepvariant,
        CAST(NULL AS TIMESTAMP) AS created_at
 FROM s2
 """
+QUALITY_TABLE_SQL = quality_table_sql(CLEAN_CALLS_SQL)
 
 # variantes: first call of each variant key.
 VARIANT_TABLE_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import cohort_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql
+from cohortlens.plans import cohort_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql, vcf_sql
 from helpers import data_dir, diff_rows, duck_with_views, sql_rows
 
 CASES = {
@@ -61,6 +61,8 @@ CASES = {
     "warehouse_column_violations": (jobs.warehouse_column_violations, upkeep_sql.WAREHOUSE_COLUMN_VIOLATIONS_SQL),
     "warehouse_key_violations": (jobs.warehouse_key_violations, upkeep_sql.WAREHOUSE_KEY_VIOLATIONS_SQL),
     "warehouse_orphan_rows": (jobs.warehouse_orphan_rows, upkeep_sql.WAREHOUSE_ORPHAN_ROWS_SQL),
+    "vcf_to_call_table": (jobs.vcf_to_call_table, vcf_sql.VCF_CALL_TABLE_SQL),
+    "vcf_to_quality_table": (jobs.vcf_to_quality_table, vcf_sql.VCF_QUALITY_TABLE_SQL),
 }
 
 
