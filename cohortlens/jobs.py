@@ -183,9 +183,14 @@ def ingest_calls_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/tables/calidades")
 
 
+def _calidades_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``calidades`` as a plan over the call rows, for jobs that read it once (nothing to share)."""
+    return ingest.ingest_calls(Inputs(spark, tables_dir).call_rows, RELEASE_DATE).calidades
+
+
 def quality_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``calidades`` rows with good support (DP >= 50, 25 alternate reads, passing filter)."""
-    return _quality_calls(_warehouse(spark, tables_dir).calidades)
+    return _quality_calls(_calidades_once(spark, tables_dir))
 
 
 def dedup_quality_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,7 +260,7 @@ def carrier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_carrier_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct patients per design and variant over good-quality calls."""
-    return cohort.approx_carrier_counts(_warehouse(spark, tables_dir).calidades)
+    return cohort.approx_carrier_counts(_calidades_once(spark, tables_dir))
 
 
 def annotated_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -33,3 +33,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
     if row_count_at_most(bounded_by if bounded_by is not None else df, max_rows):
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` partitions (default: the cluster's cores).
+
+    A scan of few large row groups gives few tasks; the row-wise work after
+    it (parsing, tagging, pre-shuffle sorting) then runs on a few cores.  A
+    round-robin repartition spreads it, and costs nothing when the scan is
+    already wide (the usual case on a cluster, where it is skipped).
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
+    return df

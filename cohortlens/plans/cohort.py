@@ -102,26 +102,16 @@ def frequency_percent(n: str = "n", d: str = "d") -> Column:
     return F.expr(f"((20000 * `{n}` + `{d}`) div (2 * `{d}`) + 50) div 100")
 
 
-def annotate_variants(df: DataFrame, variantes: DataFrame, clinvar: DataFrame, prefilter: bool = False) -> DataFrame:
+def annotate_variants(df: DataFrame, variantes: DataFrame, clinvar: DataFrame) -> DataFrame:
     """Adds type, gene and ClinVar id by variant key, then significance and ClinVar name by id.
 
     Inner joins: a variant without a ``variantes`` row or without a ``clinvar``
-    row disappears; an id with two ``clinvar`` rows gives two rows.
-
-    ``prefilter`` is for a few rows (the common variants of a cohort): the
-    lookup tables are first semi-joined to the keys at hand.  When they are
-    plans over the calls, the optimizer pushes those semi joins below their
-    keep-first window and distinct, so only the calls of these variants are
-    ranked and grouped.
+    row disappears; an id with two ``clinvar`` rows gives two rows.  Called
+    after the threshold, so the stored lookup tables join only the survivors.
     """
     v = variantes.select(*VK, "tipo", "gen", "id_clinvar")
     c = clinvar.select("id_clinvar", "CLNSIG", "CLNHGVS")
-    if prefilter:
-        v = v.join(df.select(*VK).distinct(), VK, "left_semi")
-    annotated = df.join(v, VK)
-    if prefilter:
-        c = c.join(annotated.select("id_clinvar").distinct(), "id_clinvar", "left_semi")
-    return annotated.join(c, "id_clinvar")
+    return df.join(v, VK).join(c, "id_clinvar")
 
 
 def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFrame, variantes: DataFrame,
@@ -140,7 +130,7 @@ def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFra
     # One size per cohort, and cohorts are at most the designs: broadcast.
     freq = counts.join(F.broadcast(sizes), COHORT).withColumn("frecuencia", frequency_percent("cantidad_pacientes", "d"))
     common = freq.filter(F.col("frecuencia") >= min_pct).drop("d")
-    return annotate_variants(common, variantes, clinvar, prefilter=True).select(*COHORT, *FREQUENCY_COLUMNS)
+    return annotate_variants(common, variantes, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
 
 
 def population_frequency(calidades: DataFrame, corrida: DataFrame, diseno: DataFrame, paciente: DataFrame,

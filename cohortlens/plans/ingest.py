@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import callers, depths, genotype, ids, paths
 from cohortlens.functions.text import date_lit
 from cohortlens.operators import filters
-from cohortlens.operators.broadcast import bounded_broadcast
+from cohortlens.operators.broadcast import bounded_broadcast, spread
 from cohortlens.operators.dedup import keep_first
 from cohortlens.schemas import CALL_FILE_COLUMNS, CALL_RECORD_KEY, CALLERS, VK, columns
 
@@ -91,7 +91,7 @@ def dedup_calls(calls: DataFrame, file_column: str = "path") -> DataFrame:
 
 def concatenated_calls(call_rows: DataFrame) -> DataFrame:
     """Stage one: tagged call rows, one per record and file."""
-    return concatenated_from_tagged(tag_with_sample(call_rows))
+    return concatenated_from_tagged(tag_with_sample(spread(call_rows)))
 
 
 def concatenated_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Tables laid out by design have few folders per task: write them with
+    # concurrent writers instead of sorting every task's rows by folder first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 
