@@ -530,3 +530,18 @@ def full_warehouse_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
     settings = CycleSettings(RELEASE_DATE, LOAD_TIME, EVALUATION_DATE, CONDITION,
                              COHORT_EMPRESA, COHORT_ANIO, COHORT_LABORATORIO)
     return full_cycle(Inputs(spark, tables_dir), work_dir(spark, "cycle"), settings)
+
+
+# ---------------------------------------------------------------- quality views
+
+
+def design_caller_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and good-quality calls per design and number of agreeing known callers."""
+    from cohortlens.plans import quality
+    return quality.caller_concordance(_calidades_once(spark, tables_dir))
+
+
+def run_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, good-quality calls and their share per run, design and patient."""
+    from cohortlens.plans import quality
+    return quality.run_quality_summary(_calidades_once(spark, tables_dir))

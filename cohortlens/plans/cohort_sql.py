@@ -95,3 +95,19 @@ SELECT n.id_diseno, n.ref_build, n.cromosoma, n.posicion, n.referencia, n.altern
        cl.CLNSIG, cl.CLNHGVS, n.n AS cantidad_pacientes
 FROM n JOIN variantes v USING ({_VK}) JOIN clinvar cl ON cl.id_clinvar = v.id_clinvar
 """
+
+_CALLER_SUM = "haplotypecaller + freebayes + samtools + platypus + deepvariant"
+
+DESIGN_CALLER_CONCORDANCE_SQL = f"""
+WITH calidades AS ({QUALITY_TABLE_SQL})
+SELECT id_diseno, {_CALLER_SUM} AS callers, count(*) AS calls,
+       count(*) FILTER (WHERE {_QUALITY}) AS quality_calls
+FROM calidades GROUP BY id_diseno, {_CALLER_SUM}
+"""
+
+RUN_QUALITY_SUMMARY_SQL = f"""
+WITH calidades AS ({QUALITY_TABLE_SQL})
+SELECT id_corrida, id_diseno, id_genomica, count(*) AS calls, count(*) FILTER (WHERE {_QUALITY}) AS quality_calls,
+       round(count(*) FILTER (WHERE {_QUALITY}) / count(*), 4) AS quality_share
+FROM calidades GROUP BY ALL
+"""

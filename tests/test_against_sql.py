@@ -63,6 +63,8 @@ CASES = {
     "warehouse_orphan_rows": (jobs.warehouse_orphan_rows, upkeep_sql.WAREHOUSE_ORPHAN_ROWS_SQL),
     "vcf_to_call_table": (jobs.vcf_to_call_table, vcf_sql.VCF_CALL_TABLE_SQL),
     "vcf_to_quality_table": (jobs.vcf_to_quality_table, vcf_sql.VCF_QUALITY_TABLE_SQL),
+    "design_caller_concordance": (jobs.design_caller_concordance, cohort_sql.DESIGN_CALLER_CONCORDANCE_SQL),
+    "run_quality_summary": (jobs.run_quality_summary, cohort_sql.RUN_QUALITY_SUMMARY_SQL),
 }
 
 
