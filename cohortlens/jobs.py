@@ -270,18 +270,10 @@ def annotated_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cohort_frequency_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cohort frequency result written as one tab-separated export (NA for null), ordered
-    by patient count; returns its rows.
-
-    The export holds only variants carried by at least a fifth of the cohort,
-    a number bounded by how many variants one patient carries, so it is
-    written as a single ordered file.
-    """
-    from cohortlens.sources.delimited import write_delimited
-    result = population_frequency(spark, tables_dir)
-    out = work_dir(spark, "frequency_export")
-    ordered = result.orderBy(F.desc("cantidad_pacientes"), *[F.asc(k) for k in VK])
-    write_delimited(ordered, out, sep="\t", null_value="NA", single_file=True)
+    """The cohort frequency result written as one ordered tab-separated export (NA for null);
+    returns its rows."""
+    result = ingest.save_stage(population_frequency(spark, tables_dir), work_dir(spark, "frequency"))
+    cohort.write_frequency_export(result, work_dir(spark, "frequency_export"))
     return result
 
 

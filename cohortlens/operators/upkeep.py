@@ -173,3 +173,24 @@ def apply_clinvar_ids(variantes: DataFrame, matches: DataFrame) -> DataFrame:
     best = m.groupBy(*VK).agg(F.max_by(F.col("id_clinvar"), rank).alias("_new_id"))
     joined = variantes.join(best, VK, "left")
     return joined.withColumn("id_clinvar", F.coalesce(F.col("_new_id"), F.col("id_clinvar"))).select(*variantes.columns)
+
+
+def conform_table(df: DataFrame, table: str, loaded_at=None) -> DataFrame:
+    """``df`` in the layout of a warehouse table: its columns in order, cast to their types.
+
+    Casts are ``try_cast``: a value of the wrong type becomes null, which the
+    NOT NULL checks then report.  Missing columns are null.  ``loaded_at``
+    stamps ``created_at`` (``last_update`` for ``clinvar``).
+    """
+    from cohortlens.schemas import WAREHOUSE
+    stamp_col = "last_update" if table == "clinvar" else "created_at"
+    present = set(df.columns)
+    out = []
+    for name, dtype in WAREHOUSE[table]:
+        if name == stamp_col and loaded_at is not None:
+            out.append(timestamp_lit(loaded_at).alias(name))
+        elif name in present:
+            out.append(F.col(name).try_cast(dtype).alias(name))
+        else:
+            out.append(F.lit(None).cast(dtype).alias(name))
+    return df.select(*out)

@@ -200,3 +200,25 @@ def approx_carrier_counts(calidades: DataFrame, min_dp: int = 50, min_alt: int =
     return quality.groupBy("id_diseno", *VK).agg(
         F.approx_count_distinct("id_genomica", rsd).cast("double").alias("carriers")
     )
+
+
+def write_frequency_export(result: DataFrame, path: str) -> None:
+    """The frequency result as the tab-separated export the naming step reads.
+
+    Header line, columns as in ``FREQUENCY_COLUMNS``, ``NA`` for null, rows by
+    patient count (descending) then variant key.  The rows are the variants
+    carried by at least ``min_pct`` of one cohort, a number bounded by how
+    many variants one patient carries, so one ordered file is written.
+    """
+    from cohortlens.sources.delimited import write_delimited
+    ordered = result.select(*FREQUENCY_COLUMNS).orderBy(F.desc("cantidad_pacientes"), *[F.asc(k) for k in VK])
+    write_delimited(ordered, path, sep="\t", null_value="NA", single_file=True)
+
+
+def read_frequency_export(spark, path: str) -> DataFrame:
+    """An export written by ``write_frequency_export``, ``NA`` read as null."""
+    from pyspark.sql import types as T
+    from cohortlens.sources.delimited import read_delimited
+    types = {"posicion": T.IntegerType(), "cantidad_pacientes": T.LongType(), "frecuencia": T.LongType()}
+    schema = T.StructType([T.StructField(c, types.get(c, T.StringType())) for c in FREQUENCY_COLUMNS])
+    return read_delimited(spark, path, schema, sep="\t", null_value="NA")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -165,3 +166,30 @@ def test_rule_checks(spark):
     assert sorted(r.key_text for r in keys) == ["R1|1", "R" * 31 + "|9"]
     orphans = upkeep.orphan_count(tables["corrida"], tables["diseno"], ["id_diseno"], ["id_diseno"]).first()
     assert orphans.orphans == 1
+
+
+def test_frequency_export_round_trip(spark, scratch):
+    from cohortlens.plans.cohort import FREQUENCY_COLUMNS, read_frequency_export, write_frequency_export
+    rows = [("hg38", "1", 5, "A", "T", "SNP", None, "0", "Dummy", 3, 60, "Dummy"),
+            ("hg38", "X", 9, "AT", "A", None, "G,H", "12", 'N "quoted"\tname', 5, 100, "Benign|other"),
+            ("hg38", "2", 1, "C", "", "SNP", "", "7", "n", 5, 100, None)]
+    schema = ("ref_build string, cromosoma string, posicion int, referencia string, alternativo string, tipo string, "
+              "gen string, id_clinvar string, CLNHGVS string, cantidad_pacientes long, frecuencia long, CLNSIG string")
+    df = spark.createDataFrame(rows, schema)
+    out = f"{scratch}/export"
+    write_frequency_export(df, out)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(out, files[0]), encoding="utf-8") as fh:
+        text = fh.read().splitlines()
+    assert text[0].split("\t") == FREQUENCY_COLUMNS
+    assert text[1].startswith("hg38\t2\t1\t") and text[3].startswith("hg38\t1\t5\t")
+    back = read_frequency_export(spark, out).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_conform_table(spark):
+    df = spark.createDataFrame([("R1", "3", "x")], "id_corrida string, id_diseno string, extra string")
+    out = upkeep.conform_table(df, "corrida", LOAD)
+    assert out.columns == ["id_corrida", "id_diseno", "fecha", "created_at"]
+    assert tuple(out.first()) == ("R1", 3, None, dt.datetime(2024, 5, 1))
