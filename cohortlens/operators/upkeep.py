@@ -66,13 +66,19 @@ def key_violations(df: DataFrame, table: str) -> DataFrame:
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, child_cols: Sequence[str], parent_cols: Sequence[str]) -> DataFrame:
-    """One row: how many child rows have a full key that no parent row has."""
+    """One row: how many child rows have a full key that no parent row has.
+
+    Child keys are counted first (partial aggregation collapses a key held
+    by millions of rows to one row per task), so the anti join moves one row
+    per distinct key, never the child table itself.
+    """
     keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]).distinct()
     complete = F.lit(True)
     for c in child_cols:
         complete = complete & F.col(c).isNotNull()
-    full = child.select(*child_cols).filter(complete)
-    return full.join(keys, list(child_cols), "left_anti").agg(F.count("*").alias("orphans"))
+    per_key = child.select(*child_cols).filter(complete).groupBy(*child_cols).agg(F.count("*").alias("n"))
+    missing = per_key.join(keys, list(child_cols), "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphans"))
 
 
 def orphan_rows(tables: dict[str, DataFrame]) -> DataFrame:
