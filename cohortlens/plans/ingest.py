@@ -27,7 +27,7 @@ from cohortlens.functions.text import date_lit
 from cohortlens.operators import filters
 from cohortlens.operators.broadcast import bounded_broadcast, spread
 from cohortlens.operators.dedup import keep_first
-from cohortlens.schemas import CALL_FILE_COLUMNS, CALL_RECORD_KEY, CALLERS, VK, columns
+from cohortlens.schemas import CALL_FILE_COLUMNS, CALL_RECORD_KEY, VK, columns
 
 MISSING_TEXT = "NA"
 DEFAULT_REF_BUILD = "hg38"
