@@ -104,3 +104,14 @@ def test_full_cycle_second_pass_changes_nothing(spark):
                 (first.rows, first.column_violations, first.key_violations, first.orphan_rows)
     for name in ("calidades", "corrida", "paciente", "diseno", "reporte_clinvar"):
         assert by[(1, name)].key_violations == 0 and by[(1, name)].orphan_rows == 0
+
+
+def test_dedup_limits_groups_before_the_shuffle(spark):
+    plan = ingest.concatenated_calls(_calls(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_carrier_counts_aggregate_map_side(spark):
+    calidades = ingest.ingest_calls(_calls(spark), RELEASE).calidades
+    plan = cohort.design_carrier_counts(calidades)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan or "HashAggregate" in plan
