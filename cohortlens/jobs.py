@@ -537,3 +537,10 @@ def run_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls, good-quality calls and their share per run, design and patient."""
     from cohortlens.plans import quality
     return quality.run_quality_summary(_calidades_once(spark, tables_dir))
+
+
+def variant_run_recurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs, designs and carriers of every variant with good-quality calls, and its largest
+    share of one run's patients."""
+    from cohortlens.plans import quality
+    return quality.variant_run_recurrence(_warehouse(spark, tables_dir).calidades)

@@ -65,6 +65,7 @@ CASES = {
     "vcf_to_quality_table": (jobs.vcf_to_quality_table, vcf_sql.VCF_QUALITY_TABLE_SQL),
     "design_caller_concordance": (jobs.design_caller_concordance, cohort_sql.DESIGN_CALLER_CONCORDANCE_SQL),
     "run_quality_summary": (jobs.run_quality_summary, cohort_sql.RUN_QUALITY_SUMMARY_SQL),
+    "variant_run_recurrence": (jobs.variant_run_recurrence, cohort_sql.VARIANT_RUN_RECURRENCE_SQL),
 }
 
 
