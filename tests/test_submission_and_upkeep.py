@@ -60,6 +60,7 @@ def test_variant_sheet_text(spark):
 
 
 def test_name_lookup_fallback(spark):
+    # Made-up candidates and normaliser answers for the test.
     cands = spark.createDataFrame([
         ("hg38", "1", 10, "C", "T", "NC_1:g.10CA12"),
         ("hg38", "1", 20, "C", "T", "NC_1:g.20C>T"),
@@ -85,6 +86,7 @@ LOAD = "2024-05-01 00:00:00"
 
 
 def test_load_patients(spark):
+    # Made-up patient register rows for the test, rule-breaking ones included.
     rows = [("P1", "M", "x", "h"), ("P1", None, "y", "h"), ("P2", "Masculino", None, None), ("P3", "F", None, "h" * 26),
             ("P4", "F", "d", None)]
     patients = spark.createDataFrame(rows, "id_genomica string, sexo string, dx_presuntivo string, historia_clinica string")
