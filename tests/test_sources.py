@@ -96,3 +96,31 @@ def test_call_table_round_trip(spark, scratch):
     assert [r.POS for r in got] == [100, 200, 300]
     assert [r.GT for r in got] == ["C/T", "C|G", "./."]
     assert got[2].AD == "NA"
+
+
+def test_call_files_from_two_roots(spark, scratch):
+    # Made-up flat call files for the test, in the usual design/run/folder layout.
+    header = "\t".join(["CHROM", "POS", "ID", "REF", "ALT", "FILTER", "SNPEFF_GENE_ID", "VARTYPE", "CLNSIG", "CLNHGVS",
+                        "set", "S.AD", "S.AO", "S.DP", "S.GQ", "S.GT", "S.NR", "S.NV", "S.PL", "S.RO"])
+    row = "\t".join(["chr1", "10", ".", "A", "G", "PASS", "G1", "SNP", "NA", "NA", "FreeBayes", "NA", "4", "9", "50",
+                     "A/G", "NA", "NA", "NA", "5"])
+    for root, sample in (("a", "P1"), ("b", "P2")):
+        folder = os.path.join(scratch, root, "design_01", "RUN 1", "out")
+        os.makedirs(folder)
+        with open(os.path.join(folder, f"{sample}_degvcf_intervar_VariantsToTable_final.txt"), "w") as fh:
+            fh.write(header + "\n" + row + "\n" + row + "\n")
+    from cohortlens.plans import ingest
+    calls = read_call_files(spark, [os.path.join(scratch, "a"), os.path.join(scratch, "b")])
+    assert calls.count() == 4
+    stage_one = ingest.concatenated_calls(calls).collect()
+    assert sorted((r.id_genomica, r.id_corrida, r.id_diseno, r.line_no) for r in stage_one) == [
+        ("P1", "RUN 1", 1, 2), ("P2", "RUN 1", 1, 2)]
+    assert stage_one[0].AD is None and stage_one[0].RO == "5"
+
+
+def test_spread_only_when_narrow(spark):
+    from cohortlens.operators.broadcast import spread
+    narrow = spark.range(10).coalesce(1)
+    assert spread(narrow, 4).rdd.getNumPartitions() == 4
+    wide = spark.range(100).repartition(6)
+    assert spread(wide, 4) is wide
