@@ -154,3 +154,58 @@ def test_frequency_matches_two_step_rounding(spark):
     for n, d in rows:
         two = (Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert got[(n, d)] == int(two.quantize(Decimal("1"), rounding=ROUND_HALF_UP))
+
+
+def _code_by_rule(gt, ref, alt):
+    """The genotype rule written out plainly, to check the column expression against."""
+    parts = gt.split("/") if "/" in gt else gt.split("|")
+    if len(parts) < 2:
+        return None
+    a1, a2 = parts[0], parts[1]
+
+    def kind(a):
+        return "R" if a == ref else "A" if a == alt else "D" if a == "." else "O"
+
+    pair = {kind(a1), kind(a2)} if kind(a1) != kind(a2) else {kind(a1)}
+    k1, k2 = kind(a1), kind(a2)
+    if k1 == k2 == "R":
+        return "0/0"
+    if pair == {"R", "A"}:
+        return "0/1"
+    if k1 == k2 == "A":
+        return "1/1"
+    if pair == {"A", "D"}:
+        return "./1"
+    if pair in ({"A", "O"}, {"O"}):
+        return "./."
+    return None
+
+
+def test_genotype_matches_plain_rule(spark):
+    import itertools
+    alleles = ["C", "T", ".", "G", "CT", ""]
+    rows = []
+    for a1, a2, sep in itertools.product(alleles, alleles, ["/", "|"]):
+        rows.append((f"{a1}{sep}{a2}", "C", "T"))
+    rows += [("C", "C", "T"), ("C/T/G", "C", "T"), ("T|.|C", "C", "T")]
+    df = spark.createDataFrame(rows, "GT string, REF string, ALT string")
+    got = [r[0] for r in df.select(genotype.encode_genotype(F.col("GT"), F.col("REF"), F.col("ALT"))).collect()]
+    assert got == [_code_by_rule(*r) for r in rows]
+
+
+def _clinvar_id_by_rule(value):
+    """The ClinVar id rules written out with Python's own regular expressions."""
+    import re
+    if value is None or "." in value:
+        return None
+    stripped = re.sub("rs.+;", "", value.replace(";-", ""))
+    return None if re.search("rs.+", stripped) else stripped
+
+
+def test_clinvar_ids_match_plain_rule(spark):
+    import itertools
+    pieces = ["rs1", "77", "-", ".", "rs22", "8", ""]
+    values = sorted({";".join(p) for n in (1, 2, 3) for p in itertools.product(pieces, repeat=n)})
+    df = spark.createDataFrame([(v,) for v in values], "ID string")
+    got = [r[0] for r in df.select(ids.clinvar_id(F.col("ID"))).collect()]
+    assert got == [_clinvar_id_by_rule(v) for v in values]
