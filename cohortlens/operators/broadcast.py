@@ -43,8 +43,12 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     round-robin repartition spreads it, and costs nothing when the scan is
     already wide (the usual case on a cluster, where it is skipped).
     """
-    spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < wanted:
+    try:
+        wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the partitions (remote sessions) keep the scan as it is.
+        return df
+    if current < wanted:
         return df.repartition(wanted)
     return df

@@ -49,19 +49,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     new private folder; a cluster session must name one, since a folder on
     one machine is not visible to the others.
     """
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    current = context.getCheckpointDir() if context is not None else None
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
-        if current:
-            spark.sparkContext.setCheckpointDir(current)
+        if current and context is not None:
+            context.setCheckpointDir(current)
     if current:
         return current
-    master = spark.sparkContext.master
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="cohortlens-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    if context is None:
+        return folder
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
