@@ -195,3 +195,33 @@ def test_conform_table(spark):
     out = upkeep.conform_table(df, "corrida", LOAD)
     assert out.columns == ["id_corrida", "id_diseno", "fecha", "created_at"]
     assert tuple(out.first()) == ("R1", 3, None, dt.datetime(2024, 5, 1))
+
+
+def test_splits_partition_their_input(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from cohortlens.operators.filters import SUBMITTABLE_SIGNIFICANCE, split_by_significance, split_unresolved
+
+    labels = st.one_of(st.none(), st.sampled_from(list(SUBMITTABLE_SIGNIFICANCE) + ["Benign|other", "benign", ""]))
+    names = st.one_of(st.none(), st.sampled_from(["", "NM_1:c.1A>T", " "]))
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.tuples(labels, names), min_size=1, max_size=30))
+    def check(rows):
+        df = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(rows)], "k int, CLNSIG string, HGVS string")
+        for ok, bad in (split_by_significance(df), split_unresolved(df)):
+            a, b = {r.k for r in ok.collect()}, {r.k for r in bad.collect()}
+            assert a.isdisjoint(b) and a | b == set(range(len(rows)))
+
+    check()
+
+
+def test_clinvar_merge_is_idempotent(spark):
+    stored = spark.createDataFrame([("1", "Benign", "a", dt.date(2024, 1, 1), dt.datetime(2024, 1, 2))], CLINVAR)
+    batch = spark.createDataFrame([("1", "Pathogenic", "a", dt.date(2024, 4, 4), None),
+                                   ("2", "Benign", "b", dt.date(2024, 4, 4), None)], CLINVAR)
+    order = [F.col("CLNSIG").asc_nulls_first(), F.col("CLNHGVS").asc_nulls_first()]
+    once = upkeep.upsert_newer(stored, batch, "id_clinvar", "clinvar_date", LOAD, order)
+    twice = upkeep.upsert_newer(once, batch, "id_clinvar", "clinvar_date", LOAD, order)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
