@@ -38,7 +38,13 @@ def panel_gene_tokens(regions: DataFrame, gene_ids: DataFrame) -> DataFrame:
 
 
 def panel_gene_lists(tokens: DataFrame) -> DataFrame:
-    """(path, genes): the sorted distinct symbols of each BED joined with ``-``."""
+    """(path, genes): the sorted distinct symbols of each BED joined with ``-``.
+
+    The list of one design is one value of the ``diseno`` table, so its
+    symbols are gathered in one group; after the distinct step a group holds
+    at most one row per gene of the genome (tens of thousands), whatever the
+    number of BED rows.
+    """
     escaped = tokens.select("path", genes.escape_symbol_hyphens(F.col("symbol")).alias("symbol")).distinct()
     return escaped.groupBy("path").agg(
         F.array_join(F.array_sort(F.collect_list("symbol")), GENE_SEPARATOR).alias("genes")
