@@ -60,3 +60,29 @@ def test_report_files(spark, scratch):
     rows = parse_submitter_reports(read_reports(spark, f"{scratch}/SUB5_submitter_report.txt")).collect()
     assert [(r.submission_id, str(r.report_date), r.VariationID, r.classification) for r in rows] == [
         ("SUB5", "2024-01-02", "5", "Benign")]
+
+
+def test_call_files_ingest_like_the_table(spark, scratch):
+    import pandas as pd
+
+    from cohortlens.plans import ingest
+    from cohortlens.schemas import CALL_FILE_COLUMNS
+    from cohortlens.sources.call_files import read_call_files
+    from cohortlens.sources.tables import read_table
+    from helpers import data_dir, diff_rows
+
+    table = read_table(spark, data_dir("sf0.001"), "call_rows")
+    rows = table.dropDuplicates(["path", "line_no"]).toPandas().sort_values(["path", "line_no"])
+    root = os.path.join(scratch, "calls")
+    for path, part in rows.groupby("path"):
+        local = os.path.join(root, *path.replace("\\", "/").strip("/").split("/")[1:])
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        body = part[CALL_FILE_COLUMNS].astype(object).where(pd.notna(part[CALL_FILE_COLUMNS]), "NA")
+        with open(local, "w", encoding="utf-8") as fh:
+            fh.write("\t".join(CALL_FILE_COLUMNS) + "\n")
+            for values in body.itertuples(index=False):
+                fh.write("\t".join(str(v) for v in values) + "\n")
+    from_files = ingest.ingest_calls(read_call_files(spark, root), "2024-04-04").calidades.collect()
+    from_table = ingest.ingest_calls(table, "2024-04-04").calidades.collect()
+    assert len(from_files) > 0
+    assert not diff_rows(from_files, from_table), diff_rows(from_files, from_table)
