@@ -15,11 +15,11 @@ Everything is a column expression.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.stages import bind
+
 ROUNDS = 8
 
 # How each kind of value looks.  All begin at the start of a word or number.
@@ -42,11 +42,6 @@ HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2}[0-9A-Z]{11}"
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1700-01-01", 189, 773
 
 
-def _with(value: Column, then: Callable[[Column], Column]) -> Column:
-    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
-    return F.element_at(F.transform(F.array(value), then), 1)
-
-
 def _keyed(key: str, turn: Column, other: Column) -> Column:
     """64 hexadecimal digits that depend on the key, the round and the other half."""
     return F.sha2(F.concat_ws("|", F.lit(key), turn.cast("string"), other.cast("string")), 256)
@@ -82,7 +77,7 @@ def permute_text(value: Column, key: str, letters: int = 26) -> Column:
             return (F.when(code.between(48, 57), moved(48, 10)).when(code.between(97, 96 + letters), moved(97, letters))
                     .when(code.between(65, 64 + letters), moved(65, letters)).otherwise(char))
         places = F.when(F.length(half) > 0, F.sequence(F.lit(1), F.length(half))).otherwise(F.array().cast("array<int>"))
-        return _with(_keyed(key, i, other), lambda stream: F.array_join(F.transform(places, lambda at: one(at, stream)), ""))
+        return bind(_keyed(key, i, other), lambda stream: F.array_join(F.transform(places, lambda at: one(at, stream)), ""))
 
     def turn(state: Column, i: Column) -> Column:
         even = i % 2 == 0
@@ -120,9 +115,9 @@ def _into_mask(mask: Column, digits: Column) -> Column:
 def _card(found: Column, key: str) -> Column:
     def renewed(digits: Column) -> Column:
         body = F.concat(F.substring(digits, 1, 1), permute_text(F.substr(digits, F.lit(2), F.length(digits) - 2), key))
-        return _with(body, lambda b: F.concat(b, F.pmod(-luhn_remainder(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
-    return _with(F.regexp_replace(found, "[^0-9]", ""), lambda digits: F.when(
-        luhn_remainder(digits) == 0, _with(renewed(digits), lambda new: _into_mask(found, new))))
+        return bind(body, lambda b: F.concat(b, F.pmod(-luhn_remainder(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+    return bind(F.regexp_replace(found, "[^0-9]", ""), lambda digits: F.when(
+        luhn_remainder(digits) == 0, bind(renewed(digits), lambda new: _into_mask(found, new))))
 
 
 def _account(found: Column, key: str) -> Column:
@@ -130,7 +125,7 @@ def _account(found: Column, key: str) -> Column:
         country = F.substring(found, 1, 2)
         check = 98 - account_remainder(F.concat(country, F.lit("00"), body))
         return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
-    return F.when(account_remainder(found) == 1, _with(permute_text(F.substr(found, F.lit(5), F.length(found)), key), renewed))
+    return F.when(account_remainder(found) == 1, bind(permute_text(F.substr(found, F.lit(5), F.length(found)), key), renewed))
 
 
 def _address(found: Column, key: str) -> Column:
@@ -147,7 +142,7 @@ def _address(found: Column, key: str) -> Column:
                   (F.floor(F.pmod(new, right) / size(d)), c), (new % size(d), d)]
         return F.concat_ws(".", *[(value + low(part)).cast("int").cast("string") for value, part in places])
     right_form = F.forall(parts, lambda p: p.cast("int").between(low(p), low(p) + size(p) - 1))
-    return F.when(right_form, _with(permute_number(number, left, right, key), written))
+    return F.when(right_form, bind(permute_number(number, left, right, key), written))
 
 
 def _date(found: Column, key: str) -> Column:
@@ -160,7 +155,7 @@ def _phone(found: Column, key: str) -> Column:
     def renewed(digits: Column) -> Column:
         country = F.length(digits) - 10
         return F.concat(F.substr(digits, F.lit(1), country), permute_text(F.substr(digits, country + 1, F.lit(10)), key))
-    return _with(renewed(F.regexp_replace(found, "[^0-9]", "")), lambda new: _into_mask(found, new))
+    return bind(renewed(F.regexp_replace(found, "[^0-9]", "")), lambda new: _into_mask(found, new))
 
 
 def _email(found: Column, key: str) -> Column:

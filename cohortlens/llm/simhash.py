@@ -20,17 +20,15 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cohortlens.llm.components import smallest_reachable
 from cohortlens.llm.stages import save
 
-SAMPLE = 20_000  # fingerprints that shape the upper tree, whatever the corpus size
+SAMPLE = 200_000  # fingerprints that shape the upper tree, whatever the corpus size
 SHARD = 20_000  # fingerprints a shard should hold
 LEAF = 512  # fingerprints compared with each other directly
 
@@ -96,7 +94,7 @@ def sides(values: np.ndarray, vantage: np.uint64, radius: int, bits: int) -> tup
 
 def upper_tree(sample: np.ndarray, bits: int, depth: int, seed: int = 1) -> tuple | None:
     """Nested (vantage, radius, inside, outside); None is a shard."""
-    if depth == 0 or len(sample) < 16 or (found := split(sample, bits, seed)) is None:
+    if depth == 0 or len(sample) < 32 or (found := split(sample, bits, seed)) is None:
         return None
     inside, outside = sides(sample, *found, bits)
     return (int(found[0]), found[1], upper_tree(sample[inside], bits, depth - 1, 2 * seed),
@@ -116,34 +114,46 @@ def shards_of(values: np.ndarray, tree: tuple | None, bits: int, number: int = 1
         stack += [(node[2], 2 * number, at[inside]), (node[3], 2 * number + 1, at[outside])]
 
 
-def links_within(values: np.ndarray, bits: int) -> np.ndarray:
-    """For distinct ``values``: the positions (i, j) of a set of links that joins all linked values."""
-    root = np.arange(len(values))
+def join_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """``labels`` (each the position of a smaller or equal member) after linking the positions ``i`` and ``j``."""
+    while True:
+        a, b = labels[i], labels[j]
+        apart = a != b
+        if not apart.any():
+            return labels
+        i, j, a, b = i[apart], j[apart], a[apart], b[apart]
+        np.minimum.at(labels, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(labels, shorter := labels[labels]):
+            labels = shorter
+
 
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
+def compare_all(values: np.ndarray, bits: int) -> np.ndarray:
+    """For each value the position of the smallest member of its component, comparing every pair in blocks."""
+    labels = np.arange(len(values))
+    for start in range(0, len(values), LEAF):
+        near = distance(values[start:start + LEAF, None], values[None, start:]) <= bits
+        i, j = np.nonzero(np.triu(near, 1))
+        labels = join_labels(labels, i + start, j + start)
+    return labels
 
-    stack = [(np.arange(len(values)), 1)]
+
+def links_within(values: np.ndarray, bits: int) -> np.ndarray:
+    """For distinct ``values``: rows (i, smallest member of i's component) for all i that aren't it themselves."""
+    found, stack = [], [(np.arange(len(values)), 1)]
     while stack:
         at, seed = stack.pop()
-        found = split(values[at], bits, seed) if len(at) > LEAF else None
-        if found is not None:
-            inside, outside = (at[side] for side in sides(values[at], *found, bits))
-            if max(len(inside), len(outside)) < len(at):
+        if len(at) > LEAF and (chosen := split(values[at], bits, seed)) is not None:
+            inside, outside = (at[side] for side in sides(values[at], *chosen, bits))
+            if max(len(inside), len(outside)) < 0.95 * len(at):
                 stack += [(inside, 2 * seed % 1_000_003), (outside, (2 * seed + 1) % 1_000_003)]
                 continue
-        for block in range(0, len(at), LEAF):
-            rows = at[block:block + LEAF]
-            near = distance(values[rows][:, None], values[at[block:]][None, :]) <= bits
-            for i, j in zip(*np.nonzero(near)):
-                a, b = find(int(rows[i])), find(int(at[block + j]))
-                if a != b:
-                    root[max(a, b)] = min(a, b)
-    tops = np.array([find(i) for i in range(len(values))], np.int64)
-    return np.stack([np.arange(len(values)), tops], axis=1)[tops != np.arange(len(values))]
+        labels = compare_all(values[at], bits)
+        linked = np.nonzero(labels != np.arange(len(at)))[0]
+        found.append(np.stack([at[linked], at[labels[linked]]]))
+    i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    labels = join_labels(np.arange(len(values)), i, j)
+    linked = np.nonzero(labels != np.arange(len(values)))[0]
+    return np.stack([linked, labels[linked]], axis=1)
 
 
 def fingerprint_links(distinct: DataFrame, bits: int, shard: int = SHARD) -> DataFrame:
@@ -184,27 +194,25 @@ def near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3) -> DataFra
 
 
 def _components(prints: DataFrame, bits: int) -> DataFrame:
-    """(fingerprint, component_id): one row per distinct fingerprint."""
+    """(fingerprint, root, component_id): one row per distinct fingerprint."""
     distinct = save(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     roots = smallest_reachable(fingerprint_links(distinct, bits))
     grouped = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                .withColumn("root", F.coalesce("root", "fingerprint")))
     least = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return grouped.join(least, "root").select("fingerprint", "component_id")
+    return grouped.join(least, "root").select("fingerprint", "root", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest doc_id.
 
-    Same columns as ``docs``.  If several rows share that doc_id, one of them
-    stays (the first by fingerprint, length and hash of the text).
+    Same columns as ``docs``.  If several different rows share that doc_id, the
+    one with the smallest fingerprint and row hash stays; of equal rows one stays.
     """
-    marked = fingerprints(docs, shingle, into="_fingerprint")
-    hashed = F.xxhash64(*docs.columns)
-    prints = save(marked.select("doc_id", hashed.alias("row"), F.col("_fingerprint").alias("fingerprint")), "fingerprints")
-    keys = prints.join(_components(prints, bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    # Rows with the component's smallest doc_id are few, except when rows repeat: those collapse here before they meet.
-    first = keys.groupBy("component_id").agg(F.min(F.struct("fingerprint", "row")).alias("k")).select(
-        F.col("component_id").alias("_id"), F.col("k.row").alias("_row"))
-    kept = (docs.withColumn("_row", hashed).join(first, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_row") == first["_row"]), "left_semi"))
-    return kept.drop("_row").dropDuplicates()
+    row = {"_row": F.xxhash64(*docs.columns), "_check": F.xxhash64(F.lit("check"), *docs.columns)}
+    prints = save(fingerprints(docs, shingle, into="_fingerprint").select(
+        "doc_id", F.col("_fingerprint").alias("fingerprint"), *[value.alias(name) for name, value in row.items()]), "fingerprints")
+    first = (prints.join(_components(prints, bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy("component_id", "root").agg(F.min(F.struct("fingerprint", "_row", "_check")).alias("k"))
+             .select("k._row", "k._check"))
+    return docs.withColumns(row).join(first, list(row), "left_semi").dropDuplicates(list(row)).drop(*row)

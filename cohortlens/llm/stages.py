@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.session import work_dir
@@ -24,6 +26,16 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
 
 
-def whole_text(column: str = "text"):
+def whole_text(column: str = "text") -> Column:
     """The text of a row; a missing text counts as an empty one."""
     return F.coalesce(F.col(column), F.lit(""))
+
+
+def bind(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
+    return F.element_at(F.transform(F.array(value), then), 1)
+
+
+def array_constant(values: list[int]) -> Column:
+    """An array of longs as one constant, which stays small in the plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>") if values else F.array().cast("array<bigint>")
