@@ -8,8 +8,9 @@ embedding).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.llm import imatch, importance, packing, pseudonyms, raking, ring, simhash
+from cohortlens.llm import imatch, importance, neighbours, packing, pseudonyms, raking, repeats, ring, simhash
 from cohortlens.llm.stages import documents
 
 PSEUDONYM_KEY = "corpus"  # give a secret of your own to ``pseudonyms.pseudonymise`` for texts that leave the house
@@ -49,3 +50,14 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of every document."""
     return ring.shard_documents(documents(spark, tables_dir))
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur elsewhere too."""
+    return repeats.remove_repeats(documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all others."""
+    embeddings = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
