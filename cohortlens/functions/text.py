@@ -7,8 +7,6 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Allowed spellings of a ClinVar release date: ISO and the short yyMMdd form.
-RELEASE_DATE_FORMATS = ("yyyy-MM-dd", "yyMMdd")
 
 
 def parse_release_date(text: str) -> _dt.date:

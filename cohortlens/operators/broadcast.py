@@ -2,13 +2,14 @@
 
 A broadcast copies a table to every executor, so it is safe only for a side
 whose size has a bound.  ``bounded_broadcast`` checks the row count with a
-cheap limited scan first; a side above the bound is returned unchanged and
+cheap count first; a side above the bound is returned unchanged and
 the join stays a shuffle join (adaptive execution may still broadcast it
 when its run-time size turns out small).
 """
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ DEFAULT_MAX_ROWS = 200_000
 
 
 def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows; every task counts its own."""
+    return df.count() <= max_rows
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
@@ -46,7 +47,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     try:
         wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without direct access to the partitions (remote sessions) keep the scan as it is.
         return df
     if current < wanted:

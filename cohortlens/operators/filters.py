@@ -34,31 +34,10 @@ def has_comma(c: Column) -> Column:
     return F.coalesce(c.contains(","), F.lit(False))
 
 
-def drop_zero_depth(calls: DataFrame, ref="Ref_depth", alt="Alt_depth") -> DataFrame:
-    return calls.filter(~zero_depth(F.col(ref), F.col(alt)))
-
-
-def drop_multiallelic(calls: DataFrame, columns: Sequence[str] = ("ALT", "NR", "NV")) -> DataFrame:
-    """Drops calls with a comma in ALT or in Platypus's depths; they are not split."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & ~has_comma(F.col(c))
-    return calls.filter(cond)
-
-
-def drop_missing_depth(calls: DataFrame, columns: Sequence[str] = ("DP", "Ref_depth", "Alt_depth")) -> DataFrame:
-    return calls.dropna(subset=list(columns))
-
-
 def allele_length_ok(ref: Column, alt: Column, max_len: int = MAX_ALLELE_LENGTH) -> Column:
     return (F.length(ref) <= max_len) & (F.length(alt) <= max_len)
 
 
-def drop_long_alleles(calls: DataFrame, ref="REF", alt="ALT", max_len: int = MAX_ALLELE_LENGTH) -> DataFrame:
-    """Keeps alleles of at most ``max_len`` characters (the warehouse column limit)."""
-    return calls.filter(allele_length_ok(F.col(ref), F.col(alt), max_len))
-
-
 def is_quality_call(dp: Column, reads_alt: Column, filt: Column, min_dp: int = 50, min_alt: int = 25) -> Column:
     """Good support: depth at least ``min_dp``, ``min_alt`` alternate reads, a passing filter."""
     return F.coalesce((dp >= min_dp) & (reads_alt >= min_alt) & (F.lower(filt) == "pass"), F.lit(False))

@@ -139,9 +139,11 @@ def dedup_quality_batch(stage_two: DataFrame) -> DataFrame:
 def upsert_keep_stored(current: DataFrame, batch: DataFrame, keys: Sequence[str], load_time) -> DataFrame:
     """Stored rows win; batch rows of new keys are added with ``created_at`` = load time.
 
-    Loading the same batch twice gives the same table.
+    Loading the same batch twice gives the same table.  Of batch rows that
+    share a new key the first in the order of all columns is added.
     """
-    new = batch.join(current.select(*keys).distinct(), list(keys), "left_anti")
+    rest = [F.col(c).asc_nulls_last() for c in batch.columns if c not in keys]
+    new = keep_first(batch, list(keys), rest or [F.lit(1)]).join(current.select(*keys).distinct(), list(keys), "left_anti")
     new = new.withColumn("created_at", timestamp_lit(load_time))
     return current.unionByName(new.select(*current.columns))
 

@@ -31,8 +31,11 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.broadcast import bounded_broadcast
 from cohortlens.operators.filters import quality_calls
+from cohortlens.plans.ingest import DASH_CLINVAR_ID, NO_CLINVAR_ID
 from cohortlens.schemas import VK
 
+PLACEHOLDER_PARTS = 64
+
 COHORT = ["empresa", "anio", "laboratorio"]
 FREQUENCY_COLUMNS = VK + ["tipo", "gen", "id_clinvar", "CLNHGVS", "cantidad_pacientes", "frecuencia", "CLNSIG"]
 
@@ -111,7 +114,12 @@ def annotate_variants(df: DataFrame, variantes: DataFrame, clinvar: DataFrame) -
     """
     v = variantes.select(*VK, "tipo", "gen", "id_clinvar")
     c = clinvar.select("id_clinvar", "CLNSIG", "CLNHGVS")
-    return df.join(v, VK).join(c, "id_clinvar")
+    # Most variants share a placeholder id: its record is repeated for PLACEHOLDER_PARTS parts of them.
+    placeholder = F.col("id_clinvar").isin(NO_CLINVAR_ID, DASH_CLINVAR_ID)
+    parts = F.when(placeholder, F.sequence(F.lit(0), F.lit(PLACEHOLDER_PARTS - 1))).otherwise(F.array(F.lit(0)))
+    part = F.when(placeholder, F.pmod(F.hash(*VK), F.lit(PLACEHOLDER_PARTS))).otherwise(0)
+    return (df.join(v, VK).withColumn("_part", part)
+            .join(c.withColumn("_part", F.explode(parts)), ["id_clinvar", "_part"]).drop("_part"))
 
 
 def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFrame, variantes: DataFrame,
@@ -130,7 +138,9 @@ def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFra
     # One size per cohort, and cohorts are at most the designs: broadcast.
     freq = counts.join(F.broadcast(sizes), COHORT).withColumn("frecuencia", frequency_percent("cantidad_pacientes", "d"))
     common = freq.filter(F.col("frecuencia") >= min_pct).drop("d")
-    return annotate_variants(common, variantes, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
+    # Only calls of the survivors are ranked for their type and gene: the semi join moves below that ranking.
+    known = variantes.join(common.select(*VK), VK, "left_semi")
+    return annotate_variants(common, known, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
 
 
 def population_frequency(calidades: DataFrame, corrida: DataFrame, diseno: DataFrame, paciente: DataFrame,
@@ -183,22 +193,21 @@ def annotated_carriers(calidades: DataFrame, variantes: DataFrame, clinvar: Data
     )
 
 
-# Relative standard deviation of the approximate distinct counts: the error
-# stays far inside 5% (five standard deviations).
-APPROX_RSD = 0.01
+# Sketch size 2 ** 14: a standard error of 0.8%, so 5% is six of them; small counts are exact.
+SKETCH_BITS = 14
 
 
 def approx_carrier_counts(calidades: DataFrame, min_dp: int = 50, min_alt: int = 25,
-                          rsd: float = APPROX_RSD) -> DataFrame:
+                          sketch_bits: int = SKETCH_BITS) -> DataFrame:
     """Estimated distinct patients per (design, variant key) over good-quality calls.
 
-    One aggregation with a HyperLogLog++ sketch per key: no (key, patient)
-    shuffle, partial sketches are merged map-side, so a hot variant costs
-    one sketch per task.
+    One aggregation with a sketch per key: no (key, patient) shuffle, and a
+    hot variant costs one sketch per task.  A sketch lists its patients until
+    they are many, so it stays small for the many rare variants.
     """
     quality = quality_calls(calidades, min_dp, min_alt)
     return quality.groupBy("id_diseno", *VK).agg(
-        F.approx_count_distinct("id_genomica", rsd).cast("double").alias("carriers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_genomica", F.lit(sketch_bits))).cast("double").alias("carriers")
     )
 
 
@@ -211,8 +220,8 @@ def write_frequency_export(result: DataFrame, path: str) -> None:
     many variants one patient carries, so one ordered file is written.
     """
     from cohortlens.sources.delimited import write_delimited
-    ordered = result.select(*FREQUENCY_COLUMNS).orderBy(F.desc("cantidad_pacientes"), *[F.asc(k) for k in VK])
-    write_delimited(ordered, path, sep="\t", null_value="NA", single_file=True)
+    order = [F.desc("cantidad_pacientes"), *[F.asc(k) for k in VK]]
+    write_delimited(result.select(*FREQUENCY_COLUMNS), path, sep="\t", null_value="NA", single_file_order=order)
 
 
 def read_frequency_export(spark, path: str) -> DataFrame:

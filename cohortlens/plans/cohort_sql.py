@@ -115,13 +115,18 @@ FROM calidades GROUP BY ALL
 VARIANT_RUN_RECURRENCE_SQL = f"""
 WITH calidades AS ({QUALITY_TABLE_SQL}),
 good AS (SELECT * FROM calidades WHERE {_QUALITY}),
-run_size AS (SELECT id_corrida, count(DISTINCT id_genomica) AS run_patients FROM calidades GROUP BY id_corrida),
-per_run AS (SELECT {_VK}, id_corrida, count(DISTINCT id_genomica) AS carriers FROM good GROUP BY ALL),
-runs AS (
-    SELECT {_VK}, count(*) AS runs, max(round(carriers / run_patients, 4)) AS max_run_share
-    FROM per_run JOIN run_size USING (id_corrida) GROUP BY ALL
+batch_size AS (
+    SELECT id_corrida, id_diseno, count(DISTINCT id_genomica) AS batch_patients FROM calidades GROUP BY ALL
 ),
-designs AS (SELECT {_VK}, count(DISTINCT id_diseno) AS designs FROM good GROUP BY ALL),
-carriers AS (SELECT {_VK}, count(DISTINCT id_genomica) AS carriers FROM good GROUP BY ALL)
-SELECT * FROM runs JOIN designs USING ({_VK}) JOIN carriers USING ({_VK})
+per_batch AS (SELECT {_VK}, id_corrida, id_diseno, count(DISTINCT id_genomica) AS n FROM good GROUP BY ALL),
+shares AS (
+    SELECT {_VK}, max(round(n / batch_patients, 4)) AS max_run_share
+    FROM per_batch JOIN batch_size USING (id_corrida, id_diseno) GROUP BY ALL
+),
+counts AS (
+    SELECT {_VK}, count(DISTINCT id_corrida) AS runs, count(DISTINCT id_diseno) AS designs,
+           count(DISTINCT id_genomica) AS carriers
+    FROM good GROUP BY ALL
+)
+SELECT {_VK}, runs, designs, carriers, max_run_share FROM counts JOIN shares USING ({_VK})
 """

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions import callers, depths, genotype, ids, paths
 from cohortlens.functions.text import date_lit
 from cohortlens.operators import filters
-from cohortlens.operators.broadcast import bounded_broadcast, spread
+from cohortlens.operators.broadcast import spread
 from cohortlens.operators.dedup import keep_first
 from cohortlens.schemas import CALL_FILE_COLUMNS, CALL_RECORD_KEY, VK, columns
 
@@ -56,32 +56,13 @@ def null_missing_text(call_rows: DataFrame) -> DataFrame:
     return call_rows.select(*out)
 
 
-# Call files whose tags are broadcast to the call rows; more files are joined by shuffle.
-MAX_BROADCAST_FILES = 500_000
-
-
-def file_tags(calls: DataFrame) -> DataFrame:
-    """(path, id_genomica, id_corrida, id_diseno): the tags of every distinct call file."""
-    p = F.col("path")
-    files = calls.select("path").distinct()
-    return files.select(
-        "path",
-        paths.call_file_patient(p).alias("id_genomica"),
-        paths.call_file_run(p).alias("id_corrida"),
-        paths.call_file_design(p).alias("id_diseno"),
-    )
-
-
 def tag_with_sample(calls: DataFrame) -> DataFrame:
-    """Adds patient, run and design, all read from the call file's path.
-
-    The path is the same for every line of a file, so the tags are computed
-    once per distinct path and joined back; the per-file table is broadcast
-    when the number of files is within ``MAX_BROADCAST_FILES``.
-    """
-    tags = file_tags(calls)
-    small = bounded_broadcast(tags, MAX_BROADCAST_FILES, bounded_by=calls.select("path").distinct())
-    return calls.join(small, "path", "left")
+    """Adds patient, run and design, all read from the call file's path; a design the rows bring along stays."""
+    p = F.col("path")
+    design = paths.call_file_design(p)
+    if "id_diseno" in calls.columns:
+        design = F.coalesce("id_diseno", design)
+    return calls.withColumns({"id_genomica": paths.call_file_patient(p), "id_corrida": paths.call_file_run(p), "id_diseno": design})
 
 
 def dedup_calls(calls: DataFrame, file_column: str = "path") -> DataFrame:
@@ -90,8 +71,12 @@ def dedup_calls(calls: DataFrame, file_column: str = "path") -> DataFrame:
 
 
 def concatenated_calls(call_rows: DataFrame) -> DataFrame:
-    """Stage one: tagged call rows, one per record and file."""
-    return concatenated_from_tagged(tag_with_sample(spread(call_rows)))
+    """Stage one: tagged call rows, one per record and file.
+
+    Tags depend on the path alone, so only the rows that deduplication keeps
+    get them: one scan, one shuffle.
+    """
+    return tag_with_sample(dedup_calls(null_missing_text(spread(call_rows)))).select(*STAGE_ONE_COLUMNS)
 
 
 def concatenated_from_tagged(tagged: DataFrame) -> DataFrame:

@@ -61,6 +61,11 @@ def assign_design_ids(manifest: DataFrame, order_column: str = "line_no", first_
     return manifest.withColumn("id_diseno", (F.row_number().over(w) + (first_id - 1)).cast("int"))
 
 
+def next_design_id(stored: DataFrame) -> int:
+    """The first id for new designs: one more than the largest stored one, 1 for an empty table."""
+    return (stored.agg(F.max("id_diseno")).first()[0] or 0) + 1
+
+
 def build_designs(manifest: DataFrame, regions: DataFrame, gene_ids: DataFrame, first_id: int = 1) -> DataFrame:
     """The ``diseno`` table: one row per manifest row, even one with no genes."""
     lists = panel_gene_lists(panel_gene_tokens(regions, gene_ids))

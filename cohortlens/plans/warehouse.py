@@ -71,7 +71,3 @@ def build_warehouse(inputs: Inputs, release_date=DEFAULT_RELEASE_DATE, with_repo
         corrida=supplied_runs(inputs.runs).select(*columns("corrida")),
         reporte_clinvar=reporte,
     )
-
-
-def inputs_of(spark: SparkSession, root: str) -> Inputs:
-    return Inputs(spark, root)

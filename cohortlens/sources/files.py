@@ -15,6 +15,7 @@ per file without a single-task pass.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,7 @@ def read_design_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The panel manifest (tab-separated, header line) as ``panel_manifest`` rows, in file order.
 
     Columns are found by header name (``año`` or ``anio`` for the year).
+    A blank ``laboratorio`` is null: such a design belongs to no cohort.
     Lines may end in LF or CRLF; the line end is not part of the last field.
     """
     lines = read_text_lines(spark, path)
@@ -66,14 +68,28 @@ def read_design_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     cols = {name: column(spellings) for name, spellings in MANIFEST_COLUMNS.items()}
     cols["anio"] = cols["anio"].try_cast("int")
+    cols["laboratorio"] = F.when(F.trim(cols["laboratorio"]) != "", cols["laboratorio"])
     return body.select((F.col("line_no") - 1).alias("line_no"), *[v.alias(k) for k, v in cols.items()])
 
 
+def read_manifest_beds(spark: SparkSession, manifest: DataFrame, folder: str) -> DataFrame:
+    """The regions of all BED files a manifest names, each under the path the manifest has for it.
+
+    Relative paths start at ``folder``.  A file that doesn't exist is an error.
+    """
+    named = [row["path"] for row in manifest.select("path").distinct().collect()]  # one per panel
+    full = {name: name if "://" in name or name.startswith("/") else f"{folder.rstrip('/')}/{name}" for name in named}
+    regions = read_bed(spark, sorted(set(full.values())))
+    plain = F.regexp_replace("path", "^file:/+", "/")
+    owners = spark.createDataFrame([(re.sub("^file:/+", "/", at), name) for name, at in full.items()], "_at string, _name string")
+    return (regions.join(F.broadcast(owners), plain == F.col("_at")).withColumn("path", F.col("_name")).drop("_at", "_name"))
+
+
 def read_bed(spark: SparkSession, paths: str | Sequence[str], path_as: dict[str, str] | None = None) -> DataFrame:
     """BED files as ``panel_regions`` rows (path, chrom, start, end, name).
 
-    ``path_as`` maps a file's full path to the path the manifest names it by
-    (manifests usually give relative paths).
+    ``path_as`` maps a file's full path to another name for it;
+    ``read_manifest_beds`` does so for all files of a manifest.
     """
     lines = read_text_lines(spark, paths).filter(~F.col("line").startswith("#") & (F.col("line") != ""))
     f = F.split(F.col("line"), "\t", -1)

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cohortlens.plans import panels
-from cohortlens.sources.files import read_bed, read_design_manifest, read_reports, read_vcf
+from cohortlens.sources.files import read_design_manifest, read_manifest_beds, read_reports, read_vcf
 from cohortlens.sources.reports import parse_submitter_reports
 from cohortlens.sources.vcf import flatten_records
 
@@ -29,10 +29,9 @@ def test_designs_from_files(spark, scratch):
     _write(f"{scratch}/beds/empty.bed", [])
     manifest = read_design_manifest(spark, f"{scratch}/listado.tsv")
     rows = manifest.orderBy("line_no").collect()
-    assert [(r.line_no, r.anio, r.laboratorio) for r in rows] == [(1, 2023, "Todos"), (2, 2023, "Otro "), (3, 2024, "")]
+    assert [(r.line_no, r.anio, r.laboratorio) for r in rows] == [(1, 2023, "Todos"), (2, 2023, "Otro "), (3, 2024, None)]
     assert rows[0].tipo == "exoma"
-    beds = read_bed(spark, f"{scratch}/beds/*.bed",
-                    path_as={f"file://{scratch}/beds/a.bed": "beds/a.bed", f"file:{scratch}/beds/a.bed": "beds/a.bed"})
+    beds = read_manifest_beds(spark, manifest, scratch)
     genes = spark.createDataFrame([("ENSG1", "A"), ("ENSG9", None)], "gene_id string, symbol string")
     designs = panels.build_designs(manifest.withColumn("tipo", manifest.tipo), beds, genes).orderBy("id_diseno").collect()
     assert [d.genes for d in designs] == ["A-B_AS1", "A-B_AS1", ""]

@@ -91,7 +91,7 @@ def test_call_table_round_trip(spark, scratch):
     flat = flatten_records(_lines(spark, VCF, "/vcf/RUN1/S1_degvcf_intervar.vcf"))
     out = os.path.join(scratch, "flat")
     write_call_table(flat.withColumn("path", F.lit("/vcf/RUN1/S1_degvcf_intervar.vcf")), out)
-    back = read_call_files(spark, out, pattern="*/*.csv").orderBy("line_no")
+    back = read_call_files(spark, out, pattern="*/*/*.csv").orderBy("line_no")
     got = back.withColumn("GT", F.col("GT")).collect()
     assert [r.POS for r in got] == [100, 200, 300]
     assert [r.GT for r in got] == ["C/T", "C|G", "./."]
@@ -124,3 +124,41 @@ def test_spread_only_when_narrow(spark):
     assert spread(narrow, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(6)
     assert spread(wide, 4) is wide
+
+
+def test_text_lines_survive_other_splits(spark, scratch):
+    """The settings that cut files may change between planning and running; no line is lost."""
+    path = os.path.join(scratch, "long.txt")
+    with open(path, "w") as fh:
+        fh.writelines(f"line {i}\n" for i in range(1, 20_001))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = read_text_lines(spark, path)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+        got = {r.line_no: r.line for r in lines.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == {i: f"line {i}" for i in range(1, 20_001)}
+
+
+def test_exports_keep_values(spark, scratch):
+    from cohortlens.sources.delimited import read_delimited, write_delimited
+    rows = [(1, " G1 "), (2, 'say "x", y'), (3, "back\\slash"), (4, ""), (5, None), (6, "two\nlines")]
+    table = spark.createDataFrame(rows, "id long, value string")
+    for sep, null in ((",", ""), ("\t", "NA")):
+        out = os.path.join(scratch, f"export{ord(sep)}")
+        write_delimited(table, out, sep=sep, null_value=null, single_file_order=["id"])
+        assert sorted(map(tuple, read_delimited(spark, out, table.schema, sep=sep, null_value=null).collect())) == rows
+        swapped = read_delimited(spark, out, table.select("value", "id").schema, sep=sep, null_value=null)
+        assert sorted((r.id, r.value) for r in swapped.collect()) == rows
+
+
+def test_call_folders_of_one_design(spark, scratch):
+    # A made-up flat call file at <root>/<run>/<any folder>/.
+    folder = os.path.join(scratch, "RUN7", "out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "P1_VariantsToTable_final.txt"), "w") as fh:
+        fh.write("\t".join(["x"] * 20) + "\n" + "\t".join(["chr1", "10"] + ["A"] * 18) + "\n")
+    from cohortlens.plans import ingest
+    rows = ingest.concatenated_calls(read_call_files(spark, scratch, design_id=4)).collect()
+    assert [(r.id_genomica, r.id_corrida, r.id_diseno) for r in rows] == [("P1", "RUN7", 4)]
