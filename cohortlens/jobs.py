@@ -39,10 +39,15 @@ def _warehouse(spark: SparkSession, tables_dir: str, with_reports: bool = False)
     by design), so the raw call rows are read and deduplicated only once per
     job and cohort filters read only their designs' folders.
     """
+    return _warehouse_and_calls(spark, tables_dir, with_reports)[0]
+
+
+def _warehouse_and_calls(spark: SparkSession, tables_dir: str, with_reports: bool = False):
+    """The warehouse, and the saved cleaned calls it was built from."""
     out = work_dir(spark, "warehouse")
     inputs = Inputs(spark, tables_dir)
     ingested = ingest.ingest_calls(inputs.call_rows, RELEASE_DATE, save_stage_two=f"{out}/stage_two")
-    return build_warehouse(inputs, RELEASE_DATE, with_reports=with_reports, ingested=ingested)
+    return build_warehouse(inputs, RELEASE_DATE, with_reports=with_reports, ingested=ingested), ingested.stage_two
 
 
 def _normalized_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,15 +231,17 @@ def build_panel_designs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def population_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Common good-quality variants of the cohort Helicap / 2023 / Todos, annotated."""
-    w = _warehouse(spark, tables_dir)
-    return cohort.population_frequency(w.calidades, w.corrida, w.diseno, w.paciente, w.variantes, w.clinvar,
+    w, calls = _warehouse_and_calls(spark, tables_dir)
+    return cohort.population_frequency(w.calidades, w.corrida, w.diseno, w.paciente,
+                                       lambda keys: ingest.variant_table(calls, only=keys), w.clinvar,
                                        COHORT_EMPRESA, COHORT_ANIO, COHORT_LABORATORIO)
 
 
 def cohort_frequency_all_designs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Population frequency of every cohort at once."""
-    w = _warehouse(spark, tables_dir)
-    return cohort.cohort_frequency_all(w.calidades, w.corrida, w.diseno, w.paciente, w.variantes, w.clinvar)
+    w, calls = _warehouse_and_calls(spark, tables_dir)
+    return cohort.cohort_frequency_all(w.calidades, w.corrida, w.diseno, w.paciente,
+                                       lambda keys: ingest.variant_table(calls, only=keys), w.clinvar)
 
 
 def cohort_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,13 +26,19 @@ patient.  Annotation joins happen after the threshold, on the few survivors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.broadcast import bounded_broadcast
 from cohortlens.operators.filters import quality_calls
-from cohortlens.plans.ingest import DASH_CLINVAR_ID, NO_CLINVAR_ID
+from cohortlens.plans.ingest import DASH_CLINVAR_ID, NO_CLINVAR_ID, save_stage
 from cohortlens.schemas import VK
+from cohortlens.session import work_dir
+
+# A table of variants, or what builds one for a table of variant keys.
+Variants = DataFrame | Callable[[DataFrame], DataFrame]
 
 PLACEHOLDER_PARTS = 64
 
@@ -122,7 +128,7 @@ def annotate_variants(df: DataFrame, variantes: DataFrame, clinvar: DataFrame) -
             .join(c.withColumn("_part", F.explode(parts)), ["id_clinvar", "_part"]).drop("_part"))
 
 
-def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFrame, variantes: DataFrame,
+def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFrame, variantes: Variants,
                      clinvar: DataFrame, cohort_designs: DataFrame, min_dp: int = 50, min_alt: int = 25,
                      min_pct: int = 20) -> DataFrame:
     """Common good-quality variants of every cohort in ``cohort_designs``.
@@ -131,6 +137,10 @@ def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFra
     possibly filtered).  Returns the cohort columns, then ``FREQUENCY_COLUMNS``.
     Each cohort has its own ``d`` and ``n``; a cohort without registered
     patients gives no rows.
+
+    ``variantes`` is a table, or a function that builds it for given variant
+    keys: then the common variants are found and saved first, and the type and
+    gene of no other variant are looked for.
     """
     calls = cohort_calls(calidades, corrida, cohort_designs)
     sizes = cohort_sizes(calls, paciente, COHORT)
@@ -138,13 +148,14 @@ def cohort_frequency(calidades: DataFrame, corrida: DataFrame, paciente: DataFra
     # One size per cohort, and cohorts are at most the designs: broadcast.
     freq = counts.join(F.broadcast(sizes), COHORT).withColumn("frecuencia", frequency_percent("cantidad_pacientes", "d"))
     common = freq.filter(F.col("frecuencia") >= min_pct).drop("d")
-    # Only calls of the survivors are ranked for their type and gene: the semi join moves below that ranking.
-    known = variantes.join(common.select(*VK), VK, "left_semi")
-    return annotate_variants(common, known, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
+    if callable(variantes):
+        common = save_stage(common, work_dir(calidades.sparkSession, "common_variants"))
+        variantes = variantes(common.select(*VK).distinct())
+    return annotate_variants(common, variantes, clinvar).select(*COHORT, *FREQUENCY_COLUMNS)
 
 
 def population_frequency(calidades: DataFrame, corrida: DataFrame, diseno: DataFrame, paciente: DataFrame,
-                         variantes: DataFrame, clinvar: DataFrame, empresa: str, anio: int, laboratorio: str,
+                         variantes: Variants, clinvar: DataFrame, empresa: str, anio: int, laboratorio: str,
                          min_dp: int = 50, min_alt: int = 25, min_pct: int = 20) -> DataFrame:
     """Variants seen with good quality in at least ``min_pct``% of one cohort's registered patients."""
     designs = select_cohort(cohort_of_designs(diseno), empresa, anio, laboratorio)
@@ -153,7 +164,7 @@ def population_frequency(calidades: DataFrame, corrida: DataFrame, diseno: DataF
 
 
 def cohort_frequency_all(calidades: DataFrame, corrida: DataFrame, diseno: DataFrame, paciente: DataFrame,
-                         variantes: DataFrame, clinvar: DataFrame, min_dp: int = 50, min_alt: int = 25,
+                         variantes: Variants, clinvar: DataFrame, min_dp: int = 50, min_alt: int = 25,
                          min_pct: int = 20) -> DataFrame:
     """``population_frequency`` for every cohort at once, with the cohort's (lower-cased) columns first."""
     return cohort_frequency(calidades, corrida, paciente, variantes, clinvar, cohort_of_designs(diseno),

@@ -136,8 +136,8 @@ def quality_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, keep
     )
 
 
-def variant_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD) -> DataFrame:
-    """``variantes``: one row per variant key; type, gene and id of its first call."""
+def variant_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, only: DataFrame | None = None) -> DataFrame:
+    """``variantes``: one row per variant key (those in ``only``, if given); type, gene and id of its first call."""
     c = F.col
     calls = usable_for_tables(stage_two).select(
         F.lit(ref_build).alias("ref_build"), "cromosoma", c("POS").alias("posicion"),
@@ -146,6 +146,8 @@ def variant_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD) -> D
         F.coalesce(c("id_clinvar"), F.lit(NO_CLINVAR_ID)).alias("id_clinvar"),
         "path", "line_no",
     )
+    if only is not None:
+        calls = calls.join(only, VK, "left_semi")
     first = keep_first(calls, VK, [c("path"), c("line_no")])
     return first.select(*VK, "tipo", "gen", "id_clinvar", F.lit(None).cast("timestamp").alias("created_at"))
 
