@@ -127,7 +127,8 @@ def separating_weight(scored: list[tuple[float, int]]) -> float:
     edges = np.concatenate(([NO_TEXT], values, [values[-1] + 1]))
     gaps = np.diff(edges)
     at = max(range(len(gaps)), key=lambda i: (round(kept[i] + dropped[i], 9), gaps[i]))
-    return (max(edges[at], edges[at + 1] - 10) + edges[at + 1]) / 2
+    # Without any bad document below there is no gap to halve; a few units leave room for unlabelled good ones.
+    return (edges[at] + edges[at + 1]) / 2 if at else edges[1] - 20
 
 
 def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000) -> DataFrame:

@@ -60,6 +60,8 @@ def rake(cells: np.ndarray, targets: list[np.ndarray], size: float, rounds: int
     Every round scales the slices of each axis to their targets in turn, but
     takes no more from a cell than it holds.
     """
+    if not cells.sum():
+        return cells, 0.0
     taken, error = cells * min(1.0, size / max(cells.sum(), 1e-300)), 0.0
     for _ in range(rounds):
         error = 0.0
@@ -87,7 +89,7 @@ def keep_probabilities(cells: np.ndarray, targets: list[np.ndarray], tolerance:
     for _ in range(12):
         middle = (low + high) / 2
         low, high = (middle, high) if rake(cells, targets, middle * cells.sum())[1] <= tolerance else (low, middle)
-    taken, _ = rake(cells, targets, low * cells.sum()) if cells.sum() else (cells, 0)
+    taken, _ = rake(cells, targets, low * cells.sum())
     return np.divide(taken, cells, out=np.ones_like(cells), where=cells > 0)
 
 
