@@ -39,7 +39,7 @@ ANCHOR = 64  # bytes of an anchor
 BLOCK = 1 << 20  # strings of a long text looked at together
 PLACE = np.uint64((1 << 22) - 1)  # low bits of a sort key that hold a place in a block
 BASE = 0x9E3779B97F4A7C15
-TOGETHER = 30_000  # aligned pieces a task orders together
+TOGETHER = 12_000  # aligned pieces a task orders together
 FREQUENT = 20_000  # occurrences from which an anchor's strings are counted instead
 
 
