@@ -105,7 +105,7 @@ def turns(text: str | None, model: Model) -> list[tuple[str, str]]:
     return [(role, "\n".join(said)) for role, said in found]
 
 
-def fit_transcripts(known: DataFrame, sample: int = 2_000) -> Model:
+def fit_transcripts(known: DataFrame, sample: int = 500) -> Model:
     """A model from at most ``sample`` rows of ``known``, chosen by a hash: lines, roles and begins (arrays)."""
     chosen = known.orderBy(F.xxhash64("lines")).limit(sample).select("lines", "roles", "begins").collect()
     return fit((r["lines"], r["roles"], r["begins"]) for r in chosen)
