@@ -32,12 +32,22 @@ def allele_depth_item(ad: Column, index: int) -> Column:
     return F.get(F.split(ad, ",", -1), index)
 
 
+def reference_text(nr: Column, ro: Column, ad: Column) -> Column:
+    """The text the reference depth is read from."""
+    return F.coalesce(nr, ro, allele_depth_item(ad, 0))
+
+
+def alternate_text(nv: Column, ao: Column, ad: Column) -> Column:
+    """The text the alternate depth is read from."""
+    return F.coalesce(nv, ao, allele_depth_item(ad, 1))
+
+
 def reference_depth(nr: Column, ro: Column, ad: Column) -> Column:
-    return whole_number(F.coalesce(nr, ro, allele_depth_item(ad, 0)))
+    return whole_number(reference_text(nr, ro, ad))
 
 
 def alternate_depth(nv: Column, ao: Column, ad: Column) -> Column:
-    return whole_number(F.coalesce(nv, ao, allele_depth_item(ad, 1)))
+    return whole_number(alternate_text(nv, ao, ad))
 
 
 def total_depth(dp: Column, ref_depth: Column, alt_depth: Column) -> Column:

@@ -284,6 +284,40 @@ def cohort_frequency_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def cohort_frequency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of every variant in every cohort, by the year of the runs."""
+    from cohortlens.plans import coverage
+    w = _warehouse(spark, tables_dir)
+    return coverage.frequency_by_year(w.calidades, w.corrida, w.diseno, w.paciente)
+
+
+def covered_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of every variant over all designs, among patients whose panel covers it."""
+    from cohortlens.plans import coverage
+    w, inputs = _warehouse(spark, tables_dir), Inputs(spark, tables_dir)
+    return coverage.covered_frequency(w.calidades, w.corrida, w.paciente, inputs.panel_manifest, inputs.panel_regions)
+
+
+def pathogenic_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient's good-quality calls of variants that ClinVar holds (likely) pathogenic."""
+    from cohortlens.operators import upkeep
+    from cohortlens.plans import findings
+    w, calls = _warehouse_and_calls(spark, tables_dir)
+    patients, _ = upkeep.load_patients(Inputs(spark, tables_dir).patients, LOAD_TIME)
+    return findings.pathogenic_findings(calls, w.calidades, w.clinvar, patients)
+
+
+def reclassified_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients with a variant that the new ClinVar release classifies differently from the stored one."""
+    from cohortlens.operators import upkeep
+    from cohortlens.plans import findings
+    w, inputs = _warehouse(spark, tables_dir), Inputs(spark, tables_dir)
+    patients, _ = upkeep.load_patients(inputs.patients, LOAD_TIME)
+    variants = upkeep.upsert_keep_stored(inputs.variant_store, w.variantes, VK, LOAD_TIME)
+    clinvar = upkeep.upsert_newer(inputs.clinvar_store, w.clinvar, "id_clinvar", "clinvar_date", LOAD_TIME, _clinvar_order())
+    return findings.reclassified_findings(w.calidades, variants, inputs.clinvar_store, clinvar, patients)
+
+
 # ---------------------------------------------------------------- names and submission
 
 
@@ -365,6 +399,16 @@ def check_gene_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          checked_as="checked").select("gen", "cleaned", "checked")
 
 
+def resubmission_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the cohort's next submission adds, updates and leaves to review; its variant sheet is written as CSV."""
+    from cohortlens.plans import submission
+    accepted = _submission(spark, tables_dir).candidates.filter("accepted").drop("accepted")
+    plan = ingest.save_stage(submission.plan_resubmission(accepted, _records(spark, tables_dir)), work_dir(spark, "resubmission"))
+    due = plan.filter(F.col("action") != "review").withColumn("Novel_or_Update", F.col("action"))
+    _write_csv_and_return(spark, submission.variant_sheet(due, CONDITION, EVALUATION_DATE), "resubmission_sheet")
+    return plan.select("HGVS", "ClinVarAccession", "action", "published", "cantidad_pacientes", "frecuencia")
+
+
 # ---------------------------------------------------------------- returned reports
 
 
@@ -480,6 +524,22 @@ def warehouse_column_violations(spark: SparkSession, tables_dir: str) -> DataFra
     return out
 
 
+def warehouse_type_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplied depth and date texts that aren't the number or day their column holds, counted."""
+    from cohortlens.operators.upkeep import type_violations
+    from cohortlens.sources.reports import report_headers
+    c, inputs = F.col, Inputs(spark, tables_dir)
+    texts = {
+        "reads_ref": depths.reference_text(c("NR"), c("RO"), c("AD")),
+        "reads_alt": depths.alternate_text(c("NV"), c("AO"), c("AD")),
+        "DP": c("DP"),
+    }
+    calls = type_violations(ingest.concatenated_calls(inputs.call_rows), "calidades",
+                            {name: (text, depths.whole_number(text)) for name, text in texts.items()})
+    day = F.when(c("date_text").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c("report_date"))
+    return calls.unionByName(type_violations(report_headers(inputs.report_lines), "clinvar", {"clinvar_date": (c("date_text"), day)}))
+
+
 def warehouse_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Primary key values held by two or more rows of the built warehouse tables."""
     from cohortlens.operators.upkeep import key_violations

@@ -53,6 +53,19 @@ def column_violations(df: DataFrame, table: str) -> DataFrame:
     return flagged.filter(F.size("reasons") > 0)
 
 
+def type_violations(df: DataFrame, table: str, wrong: dict[str, tuple[Column, Column]]) -> DataFrame:
+    """(table_name, column_name, rule, value, rows): supplied texts that their column can't hold, with their counts.
+
+    ``wrong`` gives for each column the text it is read from and the value it
+    is read as; a text that is there but gives no value breaks the rule.
+    """
+    found = F.filter(F.array(*[
+        F.struct(F.lit(name).alias("column_name"), F.when(value.isNull(), text).alias("value")) for name, (text, value) in wrong.items()
+    ]), lambda v: v["value"].isNotNull())
+    counts = df.select(F.explode(found).alias("v")).groupBy("v.column_name", "v.value").agg(F.count("*").alias("rows"))
+    return counts.select(F.lit(table).alias("table_name"), "column_name", F.lit("type").alias("rule"), "value", "rows")
+
+
 def key_text(cols: Sequence[str]) -> Column:
     """Key values joined with ``|``, a null as empty text."""
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])

@@ -39,7 +39,7 @@ def _at(fields: Column, idx: Column) -> Column:
 
 
 def report_headers(lines: DataFrame) -> DataFrame:
-    """(path, names, report_date, submission_id): one row per report file."""
+    """(path, names, date_text, report_date, submission_id): one row per report file."""
     c = F.col
     comments = lines.filter(c("line").startswith("#"))
     per_file = comments.groupBy("path").agg(
@@ -50,6 +50,7 @@ def report_headers(lines: DataFrame) -> DataFrame:
     return per_file.select(
         "path",
         F.split(F.regexp_replace(c("header"), "^#", ""), "\t", -1).alias("names"),
+        date_text.alias("date_text"),
         F.try_to_date(date_text, "yyyy-MM-dd").alias("report_date"),
         F.substring_index(file_name(c("path")), "_", 1).alias("submission_id"),
     )

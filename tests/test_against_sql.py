@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import cohort_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql, vcf_sql
+from cohortlens.plans import cohort_sql, findings_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql, vcf_sql
 from helpers import data_dir, diff_rows, duck_with_views, sql_rows
 
 CASES = {
@@ -66,6 +66,12 @@ CASES = {
     "design_caller_concordance": (jobs.design_caller_concordance, cohort_sql.DESIGN_CALLER_CONCORDANCE_SQL),
     "run_quality_summary": (jobs.run_quality_summary, cohort_sql.RUN_QUALITY_SUMMARY_SQL),
     "variant_run_recurrence": (jobs.variant_run_recurrence, cohort_sql.VARIANT_RUN_RECURRENCE_SQL),
+    "cohort_frequency_trend": (jobs.cohort_frequency_trend, findings_sql.COHORT_FREQUENCY_TREND_SQL),
+    "covered_frequency": (jobs.covered_frequency, findings_sql.COVERED_FREQUENCY_SQL),
+    "pathogenic_findings": (jobs.pathogenic_findings, findings_sql.PATHOGENIC_FINDINGS_SQL),
+    "reclassified_findings": (jobs.reclassified_findings, findings_sql.RECLASSIFIED_FINDINGS_SQL),
+    "resubmission_plan": (jobs.resubmission_plan, findings_sql.RESUBMISSION_PLAN_SQL),
+    "warehouse_type_violations": (jobs.warehouse_type_violations, findings_sql.WAREHOUSE_TYPE_VIOLATIONS_SQL),
 }
 
 
