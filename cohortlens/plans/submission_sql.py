@@ -119,3 +119,21 @@ SELECT one.ref_build, one.cromosoma, one.posicion, one.referencia, one.alternati
        CAST(NULL AS TIMESTAMP) AS created_at
 FROM one JOIN reported ON reported.CLNHGVS = one.HGVS
 """
+
+SUBMISSION_OUTCOMES_SQL = f"""
+WITH named AS ({NORMALIZE_NAMES_SQL}),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY HGVS ORDER BY frecuencia DESC, cantidad_pacientes DESC, {_VK}, CLNSIG ASC NULLS FIRST, CLNHGVS ASC NULLS FIRST) AS rn
+    FROM named
+),
+o AS (
+    SELECT *, CASE WHEN coalesce(HGVS, '') = '' THEN 'no_name' WHEN rn > 1 THEN 'duplicate_name'
+                   WHEN coalesce(CLNSIG IN ({_ALLOWED}), false) THEN 'submitted' ELSE 'rejected_significance' END AS outcome
+    FROM ranked
+)
+SELECT {_VK}, CLNSIG, CLNHGVS, HGVS, outcome, CASE WHEN outcome = 'submitted' THEN row_number() OVER (
+           PARTITION BY outcome ORDER BY frecuencia DESC, cantidad_pacientes DESC, {_VK}, CLNSIG ASC NULLS FIRST, CLNHGVS ASC NULLS FIRST)
+       END AS sheet_row
+FROM o
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import upkeep
 from cohortlens.plans import naming, submission
+from cohortlens.sources.delimited import write_delimited
 from cohortlens.schemas import VK
 
 NAMED = ("ref_build string, cromosoma string, posicion int, referencia string, alternativo string, tipo string, "
@@ -225,3 +226,33 @@ def test_clinvar_merge_is_idempotent(spark):
     once = upkeep.upsert_newer(stored, batch, "id_clinvar", "clinvar_date", LOAD, order)
     twice = upkeep.upsert_newer(once, batch, "id_clinvar", "clinvar_date", LOAD, order)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_submission_of_a_reviewed_file(spark, scratch):
+    def row(pos, share, sig, name, gene="G1"):
+        return ("b", "1", pos, "A", "G", "SNP", gene, "0", None, share, share, sig, ' "v", 1 ', name)
+    named = [row(1, 30, "Benign", "n1"), row(2, 40, "Benign", "n2"), row(3, 50, "Pathogenic", "n3"), row(4, 20, "Benign", "n1"),
+             row(5, 60, "Benign", None), row(6, 60, "Benign", "")]
+    table = spark.createDataFrame(named, submission.CANDIDATE_FILE)
+    write_delimited(table.select(*reversed(table.columns)), f"{scratch}/candidates")
+    hits = spark.createDataFrame([("G1", "G1")], "query string, symbol string")
+    outcomes = submission.write_submission(spark, f"{scratch}/candidates", hits, f"{scratch}/out", "genetic disorders", "2024-05-01").collect()
+    assert {r.posicion: (r.outcome, r.sheet_row) for r in outcomes} == {
+        1: ("submitted", 2), 2: ("submitted", 1), 3: ("rejected_significance", None), 4: ("duplicate_name", None),
+        5: ("no_name", None), 6: ("no_name", None)}
+    assert {r.variante for r in outcomes} == {' "v", 1 '}
+    for sheet in ("variant_sheet", "evidence_sheet"):
+        assert [r.HGVS for r in spark.read.csv(f"{scratch}/out/{sheet}", header=True).collect()] == ["n2", "n1"]
+    assert spark.read.csv(f"{scratch}/out/rejected_hgvs", header=True).count() == 2
+
+
+def test_resubmission_matches_published_records(spark):
+    day = "2024-01-0"
+    reports = spark.createDataFrame([("p", 1, day + "1", "S1", "n1", "Benign", None), ("q", 1, day + "2", "S1", "n1", "Pathogenic", None),
+                                     ("p", 2, day + "1", "S2", "n9", "Benign", None), ("p", 3, day + "1", "S3", "n2", "Benign", "delete"),
+                                     ("p", 4, day + "1", None, "n2", "Benign", None)],
+                                    "path string, line_no long, report_date string, SCV string, Your_variant_description_HGVS string, classification string, Status string")
+    accepted = spark.createDataFrame([("n1", 5), ("n2", 6)], "HGVS string, frecuencia long")
+    plan = submission.plan_resubmission(accepted, reports).collect()
+    assert {(r.HGVS, r.ClinVarAccession, r.action, r.published, r.frecuencia) for r in plan} == {
+        ("n1", "S1", "update", "Pathogenic", 5), ("n2", None, "novel", None, 6), ("n9", "S2", "review", "Benign", None)}
