@@ -17,6 +17,7 @@ read, so a resumed run gives the same tables as an uninterrupted one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -136,19 +137,23 @@ def quality_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, keep
     )
 
 
-def variant_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, only: DataFrame | None = None) -> DataFrame:
-    """``variantes``: one row per variant key (those in ``only``, if given); type, gene and id of its first call."""
+def variant_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, only: DataFrame | None = None,
+                  order: Sequence[str] = ("path", "line_no")) -> DataFrame:
+    """``variantes``: one row per variant key (those in ``only``, if given); type, gene and id of its first call.
+
+    ``order`` names the columns that say which call is first.
+    """
     c = F.col
     calls = usable_for_tables(stage_two).select(
         F.lit(ref_build).alias("ref_build"), "cromosoma", c("POS").alias("posicion"),
         c("REF").alias("referencia"), c("ALT").alias("alternativo"),
         c("VARTYPE").alias("tipo"), c("SNPEFF_GENE_ID").alias("gen"),
         F.coalesce(c("id_clinvar"), F.lit(NO_CLINVAR_ID)).alias("id_clinvar"),
-        "path", "line_no",
+        *order,
     )
     if only is not None:
         calls = calls.join(only, VK, "left_semi")
-    first = keep_first(calls, VK, [c("path"), c("line_no")])
+    first = keep_first(calls, VK, [c(name) for name in order])
     return first.select(*VK, "tipo", "gen", "id_clinvar", F.lit(None).cast("timestamp").alias("created_at"))
 
 

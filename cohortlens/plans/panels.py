@@ -13,12 +13,15 @@ names gets an empty list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions import genes
 from cohortlens.operators.broadcast import bounded_broadcast
 from cohortlens.schemas import columns
+from cohortlens.sources.files import read_design_manifest, read_manifest_beds
 
 GENE_SEPARATOR = "-"
 
@@ -77,3 +80,19 @@ def build_designs(manifest: DataFrame, regions: DataFrame, gene_ids: DataFrame,
         F.coalesce(F.col("genes"), F.lit("")).alias("genes"),
         F.lit(None).cast("timestamp").alias("created_at"),
     ).select(*columns("diseno"))
+
+
+def load_design_manifests(spark: SparkSession, manifests: Sequence[str], beds: str, gene_ids: DataFrame, table: str) -> DataFrame:
+    """Appends the designs of manifest files, in the order given, to the stored ``diseno`` table at ``table``.
+
+    BED paths in a manifest are relative to the folder ``beds``; a missing BED
+    file is an error, and its manifest then adds nothing.  New designs get the
+    ids after the highest stored one; stored rows never change.  Returns the
+    whole table.
+    """
+    for path in manifests:
+        manifest = read_design_manifest(spark, path)
+        regions = read_manifest_beds(spark, manifest, beds)
+        first_id = next_design_id(spark.read.parquet(table))
+        build_designs(manifest, regions, gene_ids, first_id).write.mode("append").parquet(table)
+    return spark.read.parquet(table)

@@ -30,6 +30,9 @@ MANIFEST_COLUMNS = {
     "tecnologia": ["tecnologia"], "tipo": ["tipo"],
 }
 
+# What a scan puts in front of a path that was given without it: scheme and host.
+LOCATION = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 
 def read_vcf(spark: SparkSession, paths: str | Sequence[str] | None = None, list_file: str | None = None,
              check_single_sample: bool = True) -> DataFrame:
@@ -80,9 +83,8 @@ def read_manifest_beds(spark: SparkSession, manifest: DataFrame, folder: str) ->
     named = [row["path"] for row in manifest.select("path").distinct().collect()]  # one per panel
     full = {name: name if "://" in name or name.startswith("/") else f"{folder.rstrip('/')}/{name}" for name in named}
     regions = read_bed(spark, sorted(set(full.values())))
-    plain = F.regexp_replace("path", "^file:/+", "/")
-    owners = spark.createDataFrame([(re.sub("^file:/+", "/", at), name) for name, at in full.items()], "_at string, _name string")
-    return (regions.join(F.broadcast(owners), plain == F.col("_at")).withColumn("path", F.col("_name")).drop("_at", "_name"))
+    owners = spark.createDataFrame([(re.sub(LOCATION, "", at), name) for name, at in full.items()], "_at string, _name string")
+    return (regions.join(F.broadcast(owners), F.regexp_replace("path", LOCATION, "") == F.col("_at")).withColumn("path", F.col("_name")).drop("_at", "_name"))
 
 
 def read_bed(spark: SparkSession, paths: str | Sequence[str], path_as: dict[str, str] | None = None) -> DataFrame:
