@@ -12,6 +12,7 @@ share one cell each, so the targets given bound the number of cells.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 import numpy as np
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from cohortlens.llm.stages import whole_text
 
+log = logging.getLogger(__name__)
+
 REST = "(rest)"  # stands for all values without a target of their own
 
 # What a text is about, by plain marks; the first that fits counts.
@@ -53,44 +56,57 @@ def smoothed_shares(totals: Mapping[str, float], power: float = 0.7, least: floa
     return {name: share / sum(raised.values()) for name, share in raised.items()}
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], size: float, rounds: int = 100) -> tuple[np.ndarray, float]:
-    """Tokens to take from each of ``cells`` for ``size`` tokens in all, and the largest error of a target share.
+def rake(cells: np.ndarray, targets: list[np.ndarray], size: float, rounds: int = 2000) -> np.ndarray:
+    """Tokens to take from each of ``cells`` for ``size`` tokens in all.
 
     ``cells`` has one axis for each of ``targets`` (shares that add up to 1).
-    Every round scales the slices of each axis to their targets in turn, but
-    takes no more from a cell than it holds.
+    Every round scales each cell by the geometric mean of what its slices lack
+    or have too much, but takes no more from a cell than it holds.  Targets
+    that contradict each other, or ask for more than there is, are so met with
+    the least divergence from all of them.
     """
-    if not cells.sum():
-        return cells, 0.0
-    taken, error = cells * min(1.0, size / max(cells.sum(), 1e-300)), 0.0
+    taken = cells * min(1.0, size / max(cells.sum(), 1e-300))
     for _ in range(rounds):
-        error = 0.0
+        before = taken
         for axis, target in enumerate(targets):
             others = tuple(i for i in range(cells.ndim) if i != axis)
-            now = taken.sum(axis=others)
-            error = max(error, np.abs(now / size - target).max(initial=0))
-            factor = np.divide(target * size, now, out=np.ones_like(now), where=now > 0)
-            taken = np.minimum(taken * np.expand_dims(factor, others), cells)
-        if error < 1e-6:
+            now = before.sum(axis=others)
+            factor = np.divide(target * size, now, out=np.ones_like(now), where=now > 0) ** (1 / cells.ndim)
+            taken = taken * np.expand_dims(factor, others)
+        taken = np.minimum(taken, cells)
+        if np.abs(taken - before).max(initial=0) <= 1e-7 * size:
             break
-    return taken, error
+    return taken
+
+
+def share_error(taken: np.ndarray, targets: list[np.ndarray]) -> float:
+    """The largest difference between a share of ``taken`` and its target."""
+    sums = [taken.sum(axis=tuple(i for i in range(taken.ndim) if i != axis)) for axis in range(taken.ndim)]
+    return max(float(np.abs(now / max(taken.sum(), 1e-300) - target).max(initial=0)) for now, target in zip(sums, targets))
+
+
+def reachable(cells: np.ndarray, targets: list[np.ndarray]) -> list[np.ndarray]:
+    """``targets`` without the shares of empty slices: nothing can be drawn where there is nothing."""
+    found = []
+    for axis, target in enumerate(targets):
+        there = cells.sum(axis=tuple(i for i in range(cells.ndim) if i != axis)) > 0
+        found.append(np.where(there, target, 0) / max(target[there].sum(), 1e-300))
+    return found
 
 
 def keep_probabilities(cells: np.ndarray, targets: list[np.ndarray], tolerance: float = 0.002) -> np.ndarray:
     """The share of each cell to keep for the largest mixture whose shares are all within ``tolerance`` of the targets.
 
-    If the targets contradict each other at any size, a hundredth of the
-    tokens is drawn, as near to the targets as it gets.
+    If the targets contradict each other, as when one language comes from one
+    source only, the least error that any size has is allowed on top.
     """
-    for axis, target in enumerate(targets):  # nothing can be drawn where there is nothing
-        there = cells.sum(axis=tuple(i for i in range(cells.ndim) if i != axis)) > 0
-        targets[axis] = np.where(there, target, 0) / max(target[there].sum(), 1e-300)
+    targets, whole = reachable(cells, targets), cells.sum()
     low, high = 0.01, 1.0
+    allowed = tolerance + share_error(rake(cells, targets, low * whole), targets)
     for _ in range(12):
         middle = (low + high) / 2
-        low, high = (middle, high) if rake(cells, targets, middle * cells.sum())[1] <= tolerance else (low, middle)
-    taken, _ = rake(cells, targets, low * cells.sum())
-    return np.divide(taken, cells, out=np.ones_like(cells), where=cells > 0)
+        low, high = (middle, high) if share_error(rake(cells, targets, middle * whole), targets) <= allowed else (low, middle)
+    return np.divide(rake(cells, targets, low * whole), cells, out=np.ones_like(cells), where=cells > 0)
 
 
 def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
@@ -100,7 +116,8 @@ def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str,
     for each value of ``source``, ``lang`` and ``_topic``; by default all are
     smoothed by ``power``.  No document is drawn twice.  The draw depends on
     doc_id and text alone, so it repeats exactly, and repeated rows stay or go
-    together.  A null source or language is a value of its own; texts that are
+    together.  The share of all tokens that is kept and the largest error of a
+    target share are logged, as a warning if the error is over 0.005.  A null source or language is a value of its own; texts that are
     null or empty carry no tokens and go with the others of their cell.
     """
     margins = ("source", "lang", "_topic")
@@ -125,7 +142,11 @@ def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str,
     cells = np.zeros([len(vs) for vs in values])
     for row in counted:
         cells[tuple(place[row[i]] for i, place in enumerate(places))] = row["tokens"]
-    shares = keep_probabilities(cells, [np.array([targets[c].get(v, 0.0) for v in vs]) for c, vs in zip(margins, values)])
+    wanted = [np.array([targets[c].get(v, 0.0) for v in vs]) for c, vs in zip(margins, values)]
+    shares = keep_probabilities(cells, wanted)
+    error = share_error(shares * cells, wanted) if cells.any() else 0.0
+    log.log(logging.WARNING if error > 0.005 else logging.INFO, "The mixture keeps %.1f%% of all tokens; its shares are up to %.3f off their targets",
+            100 * (shares * cells).sum() / max(cells.sum(), 1), error)
     rows = [(*(row[i] for i in range(3)), float(shares[tuple(place[row[i]] for i, place in enumerate(places))])) for row in counted]
     table = docs.sparkSession.createDataFrame(rows, ", ".join(f"{c} string" for c in pooled) + ", keep_probability double")
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
