@@ -4,7 +4,9 @@ The corpus is a table of tokens by source, language and topic.  Raking scales
 its cells until the totals of every source, language and topic have the
 shares asked for; what the three say together is otherwise left as it was.
 Each document then stays with the probability its cell was calibrated to.
-The mixture is made as large as the scarcest groups allow.
+Groups with less than their share of the corpus are taken whole and fall short
+of it, so a scarce group doesn't shrink the others; on request the shares are
+met exactly, in a mixture as large as the scarcest group allows.
 
 Only the cell totals reach the driver.  Values without a target of their own
 share one cell each, so the targets given bound the number of cells.
@@ -109,12 +111,18 @@ def keep_probabilities(cells: np.ndarray, targets: list[np.ndarray], tolerance:
     return np.divide(rake(cells, targets, low * whole), cells, out=np.ones_like(cells), where=cells > 0)
 
 
-def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str, float]] | None = None) -> DataFrame:
+def keep_scarce_whole(cells: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
+    """The share of each cell to keep if every group may have its target share of the whole corpus, or all it has if that is less."""
+    return np.divide(rake(cells, reachable(cells, targets), cells.sum()), cells, out=np.ones_like(cells), where=cells > 0)
+
+
+def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str, float]] | None = None, exact: bool = False) -> DataFrame:
     """The documents drawn for the target mixture, with all their columns and ``_topic`` and ``keep_probability``.
 
     Tokens are counted as UTF-8 bytes of the text.  ``targets`` has a share
     for each value of ``source``, ``lang`` and ``_topic``; by default all are
-    smoothed by ``power``.  No document is drawn twice.  The draw depends on
+    smoothed by ``power``.  Scarce groups are taken whole and may fall short of
+    their share; with ``exact`` all others shrink to match them.  No document is drawn twice.  The draw depends on
     doc_id and text alone, so it repeats exactly, and repeated rows stay or go
     together.  The share of all tokens that is kept and the largest error of a
     target share are logged, as a warning if the error is over 0.005.  A null source or language is a value of its own; texts that are
@@ -143,7 +151,7 @@ def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str,
     for row in counted:
         cells[tuple(place[row[i]] for i, place in enumerate(places))] = row["tokens"]
     wanted = [np.array([targets[c].get(v, 0.0) for v in vs]) for c, vs in zip(margins, values)]
-    shares = keep_probabilities(cells, wanted)
+    shares = (keep_probabilities if exact else keep_scarce_whole)(cells, wanted)
     error = share_error(shares * cells, wanted) if cells.any() else 0.0
     log.log(logging.WARNING if error > 0.005 else logging.INFO, "The mixture keeps %.1f%% of all tokens; its shares are up to %.3f off their targets",
             100 * (shares * cells).sum() / max(cells.sum(), 1), error)
