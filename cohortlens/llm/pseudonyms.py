@@ -22,8 +22,9 @@ from cohortlens.llm.stages import bind
 
 ROUNDS = 8
 
-# How each kind of value looks.  All begin at the start of a word or number.
+# How each kind of value looks.  All begin at the start of a word or number; the first kind whose check holds counts.
 START = r"(?<![\p{L}\p{N}_.%-])"
+CARD = "|".join(["[0-9]{13,19}", *[f"[0-9]{{4}}(?:{s}[0-9]{{4}}){{3}}|[0-9]{{4}}{s}[0-9]{{6}}{s}[0-9]{{4,5}}" for s in " -"]])
 KINDS = {
     "email": r"[\p{L}\p{N}_.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "token": r"[0-9a-f]{32,64}(?![0-9A-Za-z])",
@@ -31,10 +32,12 @@ KINDS = {
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9/-])",
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "card": r"[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+    "card": f"(?:{CARD})(?![0-9])",
     "phone": r"\+?(?:[0-9]{1,3}[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "digits": rf"(?![0-9 -]{{1,18}}[ -](?:{CARD})(?![0-9]))[0-9](?:[ -]?[0-9]){{12,18}}(?![0-9])",  # a card in unusual groups
 }
-ANY = f"{START}(?:{'|'.join(KINDS.values())})"
+ANY = "|".join(KINDS.values())
+WINDOW = 100  # characters that hold any value but an e-mail address, and what is looked at behind it
 # Every such value holds one of these; the test is cheap and spares most texts the full search.
 HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2}[0-9A-Z]{11}"
 
@@ -164,15 +167,51 @@ def _email(found: Column, key: str) -> Column:
 
 
 RULES = {"email": _email, "token": lambda found, key: permute_text(found, key, letters=6), "account": _account,
-         "address": _address, "date": _date, "social": permute_text, "card": _card, "phone": _phone}
+         "address": _address, "date": _date, "social": permute_text, "card": _card, "phone": _phone, "digits": _card}
+KEYS = {"digits": "card"}  # kinds that are another way to write a value of the kind named
 
 
-def pseudonym(found: Column, key: str) -> Column:
-    """The pseudonym of one found value; null where its check fails."""
-    chosen = F.when(F.lit(False), F.lit(None).cast("string"))
-    for kind, pattern in KINDS.items():
-        chosen = chosen.when(found.rlike(f"^(?:{pattern})$"), RULES[kind](found, f"{key}/{kind}"))
-    return chosen
+def pseudonym(window: Column, key: str) -> Column:
+    """The value that ``window`` begins with (``old``) and its pseudonym (``new``); null if no kind's check holds."""
+    def swap(kind: str, pattern: str) -> Column:
+        renewed = lambda old: bind(RULES[kind](old, f"{key}/{KEYS.get(kind, kind)}"), lambda new: F.when(
+            new.isNotNull(), F.struct(old.alias("old"), new.alias("new"))))
+        return bind(F.regexp_extract(window, f"^(?:{pattern})", 0), lambda old: F.when(old != "", bind(old, renewed)))
+    return F.coalesce(*[swap(kind, pattern) for kind, pattern in KINDS.items()])
+
+
+def _replaced(text: Column, key: str) -> Column:
+    """``text`` with its values replaced, and ``n``: how many.
+
+    The text is parted wherever a value may begin.  A value whose check fails
+    takes nothing with it, so one that begins within it is still found.
+    """
+    padded = F.concat(F.lit("\n"), text)  # so the first piece never begins with a value
+    windows = F.regexp_extract_all(padded, F.lit(f"{START}(?={ANY})(?=({KINDS['email']}|[\\s\\S]{{1,{WINDOW}}}))"), F.lit(1))
+    swaps = F.transform(windows, lambda w, i: F.struct((i + 2).alias("at"), pseudonym(w, key).alias("swap")))
+    valid = F.filter(swaps, lambda s: s["swap"].isNotNull())
+
+    def between(pieces: Column, first: Column, after: Column) -> Column:
+        return F.array_join(F.slice(pieces, first, after - first), "")
+
+    def apart(pieces: Column, found: Column) -> Column:
+        """Those of ``found`` that don't begin within the one before."""
+        def add(taken: Column, s: Column) -> Column:
+            last = F.get(taken, F.size(taken) - 1)
+            free = (F.size(taken) == 0) | (F.length(between(pieces, last["at"], s["at"])) >= F.length(last["swap"]["old"]))
+            return F.when(free, F.concat(taken, F.array(s))).otherwise(taken)
+        return F.aggregate(found, F.slice(found, 1, 0), add)
+
+    def written(pieces: Column, taken: Column) -> Column:
+        def one(s: Column, i: Column) -> Column:
+            after = F.coalesce(F.get(taken, i + 1)["at"], F.size(pieces) + 1)
+            rest = between(pieces, s["at"], after)
+            return F.concat(s["swap"]["new"], F.substr(rest, F.length(s["swap"]["old"]) + 1, F.length(rest)))
+        start = between(pieces, F.lit(1), F.coalesce(F.get(taken, F.lit(0))["at"], F.size(pieces) + 1))
+        whole = F.concat(start, F.array_join(F.transform(taken, one), ""))
+        return F.struct(F.substr(whole, F.lit(2), F.length(whole)).alias("text"), F.size(taken).alias("n"))
+    return bind(F.split(padded, f"{START}(?={ANY})", -1), lambda pieces: bind(
+        valid, lambda found: bind(apart(pieces, found), lambda taken: written(pieces, taken))))
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -183,16 +222,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     pass through as they are, and values that fail their check stay.  Equal
     rows get equal results.
     """
-    may_hold = F.col(text).rlike(HINT)
-    pieces = F.split(F.col(text), ANY, -1)
-    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
-    swaps = F.transform(found, lambda f: F.struct(f.alias("old"), pseudonym(f, key).alias("new")))
-    with_values = docs.withColumn("_swaps", F.when(may_hold, swaps))
-    has = F.size("_swaps") > 0
-    # There is one piece more than there are values: the last has none behind it.
-    joined = F.array_join(F.zip_with(pieces, F.col("_swaps"), lambda piece, s: F.concat(
-        piece, F.coalesce(s["new"], s["old"], F.lit("")))), "")
-    return (with_values
-            .withColumn("n_replaced", F.when(has, F.size(F.filter("_swaps", lambda s: s["new"].isNotNull()))).otherwise(0).cast("long"))
-            .withColumn(text, F.when(has, joined).otherwise(F.col(text)))
-            .drop("_swaps"))
+    done = docs.withColumn("_done", F.when(F.col(text).rlike(HINT), _replaced(F.col(text), key)))
+    has = F.col("_done.n") > 0
+    return (done.withColumn("n_replaced", F.when(has, F.col("_done.n")).otherwise(0).cast("long"))
+            .withColumn(text, F.when(has, F.col("_done.text")).otherwise(F.col(text)))
+            .drop("_done"))
