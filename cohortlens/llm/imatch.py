@@ -22,6 +22,7 @@ from cohortlens.llm.stages import array_constant, bind, whole_text
 
 MIN_SHARE, MAX_SHARE = 0.01, 0.2  # of all documents that hold a lexicon term: IDF between ln(5) and ln(100)
 # (n, m): m subsets that each hold a random one in n lexicon terms.  Long texts need the sparse ones, short texts the dense.
+# ``subset_levels`` adds sparser ones for large lexicons.
 SUBSETS = [(8, 8), (32, 16), (128, 16), (512, 16)]
 MOST = 2  # a subset with more of a text's terms changes with nearly any edit, so it is left out
 SPLIT = r"[\x00-/:-@\[-`{-\x7f]+"  # ASCII characters that aren't letters or digits part terms
@@ -39,7 +40,15 @@ def lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE, m
     return held.filter((F.col("count") >= max(2.0, min_share * total)) & (F.col("count") <= max(2.0, max_share * total))).select("term")
 
 
-def subset_hashes(found: Column) -> Column:
+def subset_levels(size: int) -> list[tuple[int, int]]:
+    """``SUBSETS`` and sparser ones, until even a text with all ``size`` lexicon terms has at most ``MOST`` in a usual subset."""
+    levels = list(SUBSETS)
+    while levels[-1][0] * MOST < size:
+        levels.append((4 * levels[-1][0], levels[-1][1]))
+    return levels
+
+
+def subset_hashes(found: Column, levels: list[tuple[int, int]]) -> Column:
     """One hash per subset of the sorted ``found`` terms in it; empty where it holds none or more than ``MOST``."""
     def level(one_in: int, subsets: int) -> Column:
         number = lambda t: F.pmod(F.xxhash64(F.lit(one_in), t), F.lit(one_in))
@@ -49,7 +58,7 @@ def subset_hashes(found: Column) -> Column:
             return bind(F.filter(members, lambda m: m["subset"] == subset), lambda held: F.when(
                 F.size(held).between(1, MOST), F.right(F.hex(F.xxhash64(held["term"])), F.lit(5))).otherwise(""))
         return bind(inside, lambda members: F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)), lambda i: one(members, i)))
-    return F.concat(*[level(*size) for size in SUBSETS])
+    return F.concat(*[level(*size) for size in levels])
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -67,7 +76,7 @@ def fingerprint(text: Column, words: list[int]) -> Column:
     only equal ones of that kind match.
     """
     found = F.array_sort(F.array_intersect(terms(text), array_constant(words)))
-    return bind(F.array_join(bind(found, subset_hashes), "-", ""), lambda hashes: F.when(
+    return bind(F.array_join(bind(found, lambda f: subset_hashes(f, subset_levels(len(words)))), "-", ""), lambda hashes: F.when(
         F.translate(hashes, "-", "") != "", hashes).otherwise(F.concat(F.lit("text:"), F.lower(F.hex(F.xxhash64(text))))))
 
 
