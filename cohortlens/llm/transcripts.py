@@ -23,9 +23,16 @@ from pyspark.sql import functions as F
 ROLES = ("system", "user", "assistant")
 STATES = [(role, begins) for role in ROLES for begins in (True, False)]
 MARKER = re.compile(r"\s*[\[(<*#]{0,3}\s*([^\W\d_]{1,12})\s*[\])>*]{0,3}\s*(?:[:>|-]|(?<=[\])>*]))\s*")
+SPEAKER_SHARE = 0.01  # of the turns of one role that begin with a marker, for it to name a speaker
 TURN = "<|{role}|>\n{text}<|end|>\n"
 
 
+def written_marker(line: str) -> str:
+    """The speaker marker of a line as it is written, without spaces and in lower case; empty if there is none."""
+    marker = MARKER.match(line)
+    return "".join(marker[0].lower().split()) if marker else ""
+
+
 def features(lines: list[str]) -> list[tuple[tuple[str, str], ...]]:
     """What the model sees of each line that isn't blank: (kind, value) pairs."""
     seen, blank = [], False
@@ -46,6 +53,7 @@ class Model:
     step: np.ndarray  # of each next state
     seen: dict[tuple[str, str], np.ndarray]  # of each feature value by state
     unseen: dict[str, np.ndarray]  # of a value that training didn't have
+    speakers: frozenset[str]  # markers that name a speaker, as ``written_marker`` gives them
 
     def roles(self, lines: list[str]) -> list[tuple[str, bool]]:
         """The most probable (role, begins a turn) of every line that isn't blank."""
@@ -66,14 +74,23 @@ class Model:
 
 
 def fit(examples: Iterable[tuple[list[str], list[str], list[bool]]]) -> Model:
-    """A model from (lines, roles, begins) of transcripts; roles and begins have an entry for each line that isn't blank."""
+    """A model from (lines, roles, begins) of transcripts; roles and begins have an entry for each line that isn't blank.
+
+    A marker names a speaker if it begins at least two turns and
+    ``SPEAKER_SHARE`` of the marked turns of a role; a word that happens to
+    stand before a colon or hyphen is rarer.
+    """
     number = {state: i for i, state in enumerate(STATES)}
     start, step = np.full(len(STATES), 0.1), np.full((len(STATES), len(STATES)), 0.01)
     counts: dict[tuple[str, str], Counter] = {}
+    markers: dict[str, Counter] = {role: Counter() for role in ROLES}
     for lines, roles, begins in examples:
         states = [number[(role, bool(new))] for role, new in zip(roles, begins)]
         start[states[:1]] += 1
         np.add.at(step, (states[:-1], states[1:]), 1)
+        for line, role, new in zip((x for x in lines if x.strip()), roles, begins):
+            if new and (marker := written_marker(line)):
+                markers[role][marker] += 1
         for state, found in zip(states, features(lines)):
             for feature in found:
                 counts.setdefault(feature, Counter())[state] += 1
@@ -88,18 +105,19 @@ def fit(examples: Iterable[tuple[list[str], list[str], list[bool]]]) -> Model:
     tables = {f: np.array([c[i] for i in range(len(STATES))], float) + 0.01 for f, c in counts.items()}
     for (kind, _), table in tables.items():
         totals[kind] += table
+    speakers = frozenset(m for c in markers.values() for m, n in c.items() if n >= max(2, SPEAKER_SHARE * c.total()))
     return Model(np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
-                 {f: np.log(t / totals[f[0]]) for f, t in tables.items()}, {kind: np.log(0.01 / totals[kind]) for kind in kinds})
+                 {f: np.log(t / totals[f[0]]) for f, t in tables.items()}, {kind: np.log(0.01 / totals[kind]) for kind in kinds}, speakers)
 
 
 def turns(text: str | None, model: Model) -> list[tuple[str, str]]:
-    """(role, text) of every turn, without speaker markers and blank lines."""
+    """(role, text) of every turn, without blank lines and the speaker markers that the model has learnt."""
     lines = (text or "").split("\n")
     found: list[tuple[str, list[str]]] = []
     for line, (role, begins) in zip((x for x in lines if x.strip()), model.roles(lines)):
         if begins or not found:
-            marker = MARKER.match(line)
-            found.append((role, [line[marker.end():] if marker else line]))
+            named = written_marker(line) in model.speakers
+            found.append((role, [line[MARKER.match(line).end():] if named else line]))
         else:
             found[-1][1].append(line)
     return [(role, "\n".join(said)) for role, said in found]
