@@ -10,6 +10,16 @@ values never share one, and no table of seen values is kept.
 Numbers are checked first: a run of digits counts as a card only with a right
 Luhn digit, as an account only with a right remainder by 97, and a date only
 if it exists.  Check digits are computed anew, so pseudonyms stay valid.
+
+Forms covered, besides e-mail and IPv4 addresses and tokens of 32 to 64 hexadecimal digits:
+cards of 13 to 19 digits, unbroken or in groups; accounts (IBAN) unbroken or
+in groups of four; social security numbers as 3-2-4 digits; dates as
+yyyy-mm-dd and, with ``/``, ``.`` or ``-``, as day, month and year of four
+digits (month first where only that is a date); phone numbers as 3-3-4 digits,
+ten unbroken digits, or international with ``+`` (or 00 for countries in
+``NATIONAL_DIGITS``).  Not covered: national numbers in other groups, years of
+two digits and months as words.
+
 Everything is a column expression.
 """
 
@@ -25,21 +35,30 @@ ROUNDS = 8
 # How each kind of value looks.  All begin at the start of a word or number; the first kind whose check holds counts.
 START = r"(?<![\p{L}\p{N}_.%-])"
 CARD = "|".join(["[0-9]{13,19}", *[f"[0-9]{{4}}(?:{s}[0-9]{{4}}){{3}}|[0-9]{{4}}{s}[0-9]{{6}}{s}[0-9]{{4,5}}" for s in " -"]])
+# Digits behind the country code where a country has one length: they tell where a number ends if others follow.
+NATIONAL_DIGITS = {8: "45|47|65", 9: "31|33|34|41|48|61|351|420", 10: "1|7|30|44|52|90|91"}
+GAP = r"(?: ?\(|\) ?|[ .-])?"
+KNOWN = "|".join(rf"(?:{codes})(?: ?\(0\))?(?:{GAP}[0-9]){{{size}}}" for size, codes in NATIONAL_DIGITS.items())
+COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 KINDS = {
     "email": r"[\p{L}\p{N}_.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
     "token": r"[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "account": r"[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}(?![0-9A-Za-z])",
+    "grouped account": r"[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}(?![0-9A-Za-z])){2,7}(?: [0-9A-Z]{1,3}(?![0-9A-Za-z]))?",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9/-])",
+    "day": r"[0-9]{1,2}(?:/[0-9]{1,2}/|\.[0-9]{1,2}\.|-[0-9]{1,2}-)[0-9]{4}(?![0-9]|[./-][0-9])",
     "social": r"[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "card": f"(?:{CARD})(?![0-9])",
     "phone": r"\+?(?:[0-9]{1,3}[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "international": rf"(?:(?:\+|00)(?:{KNOWN})|\+[1-9](?:{GAP}[0-9]){{7,14}})(?![0-9])",
+    "ten digits": r"1?[2-9][0-9]{9}(?![0-9]|[.,][0-9])",
     "digits": rf"(?![0-9 -]{{1,18}}[ -](?:{CARD})(?![0-9]))[0-9](?:[ -]?[0-9]){{12,18}}(?![0-9])",  # a card in unusual groups
 }
 ANY = "|".join(KINDS.values())
 WINDOW = 100  # characters that hold any value but an e-mail address, and what is looked at behind it
 # Every such value holds one of these; the test is cheap and spares most texts the full search.
-HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2}[0-9A-Z]{11}"
+HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11}| [0-9A-Z]{4})"
 
 # Dates permute within the 400 years from 1700-01-01, a whole cycle of the calendar: 146097 = 189 x 773 days.
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1700-01-01", 189, 773
@@ -107,11 +126,11 @@ def account_remainder(account: Column) -> Column:
 
 
 def _into_mask(mask: Column, digits: Column) -> Column:
-    """The digits of ``mask`` replaced by ``digits`` in turn; separators stay."""
+    """The digits and letters of ``mask`` replaced by ``digits`` in turn; separators stay."""
     def one(at: Column) -> Column:
         char = F.substr(mask, at, F.lit(1))
-        before = F.length(F.regexp_replace(F.substr(mask, F.lit(1), at), "[^0-9]", ""))
-        return F.when(char.between("0", "9"), F.substr(digits, before, F.lit(1))).otherwise(char)
+        before = F.length(F.regexp_replace(F.substr(mask, F.lit(1), at), "[^0-9A-Za-z]", ""))
+        return F.when(char.rlike("[0-9A-Za-z]"), F.substr(digits, before, F.lit(1))).otherwise(char)
     return F.array_join(F.transform(F.sequence(F.lit(1), F.length(mask)), one), "")
 
 
@@ -131,6 +150,17 @@ def _account(found: Column, key: str) -> Column:
     return F.when(account_remainder(found) == 1, bind(permute_text(F.substr(found, F.lit(5), F.length(found)), key), renewed))
 
 
+def _whole_account(found: Column) -> Column:
+    """The most groups of ``found``, from the first, that are an account number; null if none are."""
+    groups = F.split(found, " ")
+    shorter = F.transform(F.sequence(F.lit(0), F.size(groups) - 1), lambda i: F.array_join(F.slice(groups, 1, F.size(groups) - i), " "))
+    return F.get(F.filter(shorter, lambda s: bind(F.replace(s, F.lit(" "), F.lit("")), lambda a: (F.length(a) >= 15) & (account_remainder(a) == 1))), F.lit(0))
+
+
+def _grouped_account(found: Column, key: str) -> Column:
+    return bind(bind(F.replace(found, F.lit(" "), F.lit("")), lambda a: _account(a, key)), lambda new: _into_mask(found, new))
+
+
 def _address(found: Column, key: str) -> Column:
     """Each part keeps its number of digits: it is one of 10, 90 or 156 values."""
     parts = F.split(found, "\\.")
@@ -148,10 +178,27 @@ def _address(found: Column, key: str) -> Column:
     return F.when(right_form, bind(permute_number(number, left, right, key), written))
 
 
-def _date(found: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(found, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
+def _other_day(date: Column, key: str) -> Column:
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date")).cast("long")
     new = F.date_add(F.lit(FIRST_DAY).cast("date"), permute_number(day, F.lit(DAYS_LEFT), F.lit(DAYS_RIGHT), key).cast("int"))
-    return F.when(day.between(0, DAYS_LEFT * DAYS_RIGHT - 1), F.date_format(new, "yyyy-MM-dd"))
+    return F.when(day.between(0, DAYS_LEFT * DAYS_RIGHT - 1), new)
+
+
+def _date(found: Column, key: str) -> Column:
+    return F.date_format(_other_day(F.try_to_date(found, "yyyy-MM-dd"), key), "yyyy-MM-dd")
+
+
+def _day(found: Column, key: str) -> Column:
+    """Day, month and year, or month, day and year where only that is a date."""
+    a, b, year = [F.split(found, "[./-]")[i] for i in range(3)]
+    date = lambda day, month: F.try_to_date(F.concat(year, F.lit("-"), F.lpad(month, 2, "0"), F.lit("-"), F.lpad(day, 2, "0")), "yyyy-MM-dd")
+    mark = F.substr(found, F.length(a) + 1, F.lit(1))
+    like = lambda part, value: F.when(F.length(part) == 2, F.lpad(value.cast("string"), 2, "0")).otherwise(value.cast("string"))
+
+    def written(new: Column, first: Column, second: Column) -> Column:
+        return F.concat(like(a, first), mark, like(b, second), mark, F.date_format(new, "yyyy"))
+    return F.coalesce(bind(_other_day(date(a, b), key), lambda new: written(new, F.dayofmonth(new), F.month(new))),
+                      bind(_other_day(date(b, a), key), lambda new: written(new, F.month(new), F.dayofmonth(new))))
 
 
 def _phone(found: Column, key: str) -> Column:
@@ -161,14 +208,23 @@ def _phone(found: Column, key: str) -> Column:
     return bind(renewed(F.regexp_replace(found, "[^0-9]", "")), lambda new: _into_mask(found, new))
 
 
+def _international(found: Column, key: str) -> Column:
+    """The country code stays."""
+    def renewed(digits: Column) -> Column:
+        code = F.regexp_extract(digits, f"^(?:00)?(?:{COUNTRY})", 0)
+        return F.concat(code, permute_text(F.substr(digits, F.length(code) + 1, F.length(digits)), key))
+    return bind(bind(F.regexp_replace(found, "[^0-9]", ""), renewed), lambda new: _into_mask(found, new))
+
+
 def _email(found: Column, key: str) -> Column:
     at = F.instr(found, "@")
     return F.concat(permute_text(F.substr(found, F.lit(1), at - 1), key), F.substr(found, at, F.length(found)))
 
 
 RULES = {"email": _email, "token": lambda found, key: permute_text(found, key, letters=6), "account": _account,
-         "address": _address, "date": _date, "social": permute_text, "card": _card, "phone": _phone, "digits": _card}
-KEYS = {"digits": "card"}  # kinds that are another way to write a value of the kind named
+         "address": _address, "date": _date, "social": permute_text, "card": _card, "phone": _phone, "digits": _card,
+         "grouped account": _grouped_account, "day": _day, "international": _international, "ten digits": _phone}
+KEYS = {"digits": "card", "grouped account": "account", "day": "date", "international": "phone", "ten digits": "phone"}  # kinds that are another way to write a value of the kind named
 
 
 def pseudonym(window: Column, key: str) -> Column:
@@ -176,7 +232,9 @@ def pseudonym(window: Column, key: str) -> Column:
     def swap(kind: str, pattern: str) -> Column:
         renewed = lambda old: bind(RULES[kind](old, f"{key}/{KEYS.get(kind, kind)}"), lambda new: F.when(
             new.isNotNull(), F.struct(old.alias("old"), new.alias("new"))))
-        return bind(F.regexp_extract(window, f"^(?:{pattern})", 0), lambda old: F.when(old != "", bind(old, renewed)))
+        found = F.regexp_extract(window, f"^(?:{pattern})", 0)
+        whole = _whole_account if kind == "grouped account" else lambda old: old
+        return bind(found, lambda f: F.when(f != "", bind(whole(f), lambda old: F.when(old.isNotNull(), renewed(old)))))
     return F.coalesce(*[swap(kind, pattern) for kind, pattern in KINDS.items()])
 
 
