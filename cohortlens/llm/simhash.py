@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm.components import smallest_reachable
 from cohortlens.llm.stages import save
 
-SAMPLE = 200_000  # fingerprints that shape the upper tree, whatever the corpus size
+LEAST_SAMPLE, SAMPLE = 2_048, 200_000  # fingerprints that shape the upper tree: 64 for each shard within these bounds
 SHARD = 20_000  # fingerprints a shard should hold
 LEAF = 512  # fingerprints compared with each other directly
 
@@ -160,9 +160,11 @@ def fingerprint_links(distinct: DataFrame, bits: int, shard: int = SHARD) -> Dat
     """Links (a, b) that join all fingerprints of ``distinct`` (column fingerprint) at ``bits`` or fewer bits."""
     total = distinct.count()
     depth = max(2, math.ceil(math.log2(max(1, total) / shard))) + 1
-    order = F.xxhash64(F.lit("sample"), "fingerprint")
-    sample = np.array([r[0] for r in distinct.orderBy(order, "fingerprint").limit(SAMPLE).collect()], np.int64).view(np.uint64)
-    tree = upper_tree(sample, bits, depth) if total > shard // 4 else None
+    tree = None
+    if total > shard // 4:
+        order, size = F.xxhash64(F.lit("sample"), "fingerprint"), min(SAMPLE, max(LEAST_SAMPLE, 64 * total // shard))
+        sample = np.array([r[0] for r in distinct.orderBy(order, "fingerprint").limit(size).collect()], np.int64).view(np.uint64)
+        tree = upper_tree(sample, bits, depth)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
