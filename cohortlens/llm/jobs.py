@@ -1,8 +1,8 @@
 """One function per corpus job, taking (spark, tables_dir) and returning a DataFrame.
 
 ``tables_dir`` holds documents.parquet (doc_id, text, lang, source, n_chars),
-labels.parquet (doc_id, quality, toxic) and embeddings.parquet (vec_id,
-embedding).
+labels.parquet (doc_id, quality, toxic), benchmark.parquet (item_id, text)
+and embeddings.parquet (vec_id, embedding).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm import imatch, importance, neighbours, packing, pseudonyms, raking, repeats, ring, simhash
+from cohortlens.llm import alignment, balltree, imatch, importance, neighbours, oddsketch, packing, pseudonyms, raking, repeats, ring, simhash
 from cohortlens.llm.stages import documents
 
 PSEUDONYM_KEY = "corpus"  # give a secret of your own to ``pseudonyms.pseudonymise`` for texts that leave the house
@@ -61,3 +61,20 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all others."""
     embeddings = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
     return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 20 == 0)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that score highest for every benchmark item."""
+    items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+    return balltree.search(documents(spark, tables_dir), items)
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document over links of 85% common word shingles."""
+    return oddsketch.near_duplicates(documents(spark, tables_dir))
+
+
+def token_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut every document, and how usual its links between both are."""
+    files = [alignment.tokenizer_file(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.link_counts(documents(spark, tables_dir), *files)
