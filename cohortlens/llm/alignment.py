@@ -24,17 +24,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.runs import within
+from cohortlens.llm.runs import parts, within
 from cohortlens.llm.stages import save
 
 # How the byte-level vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BATCH_CHARS = 1 << 19  # characters of the texts that are aligned together, unless one alone is longer
+LINK_BLOCK = 500_000  # links whose counts are looked up at once, unless one text has more
 PAIR_BLOCK = 2_000_000  # id pairs whose counts one task holds at a time
 
 
@@ -154,7 +156,7 @@ def align_batch(texts: list[str | None], first: bytes, second: bytes, links: str
 
     return {"ids_a": (all_a, from_a), "ids_b": (all_b, from_b), "ends_a": places(last_a, from_a, ends), "ends_b": places(last_b, from_b, ends),
             "links_a": places(linked[0], from_a, starts), "links_b": places(linked[1], from_b, starts),
-            "linked_a": (all_a[linked[0]], starts), "linked_b": (all_b[linked[1]], starts)}
+            "id_pairs": (np.stack((all_a[linked[0]], all_b[linked[1]]), axis=1), starts)}
 
 
 def write_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray, written: list[np.ndarray]) -> str:
@@ -162,12 +164,12 @@ def write_groups(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.nd
     after_a, after_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
     after_a[last_a], after_b[last_b] = 1, 1
     after_b[-1:] = 2
-    parts = np.empty(len(a) + len(b), object)
+    tokens_in_order = np.empty(len(a) + len(b), object)
     # Before a token stand its own side's earlier tokens and the other side's tokens of earlier groups (for b, of its own group too).
     sizes_a, sizes_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-    parts[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = written[0][after_a, a]
-    parts[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = written[1][after_b, b]
-    return "".join(parts.tolist())
+    tokens_in_order[np.arange(len(a)) + np.repeat(last_b + 1 - sizes_b, sizes_a)] = written[0][after_a, a]
+    tokens_in_order[np.arange(len(b)) + np.repeat(last_a + 1, sizes_b)] = written[1][after_b, b]
+    return "".join(tokens_in_order.tolist())
 
 
 def batches_of(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
@@ -184,7 +186,7 @@ def batches_of(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
         yield begun, held
 
 
-ARRAYS = ["ids_a", "ids_b", "ends_a", "ends_b", "links_a", "links_b", "linked_a", "linked_b"]
+ARRAYS = ["ids_a", "ids_b", "ends_a", "ends_b", "links_a", "links_b"]
 
 
 def align(docs: DataFrame, byte_level_file: str, piece_file: str, links: str = "end",
@@ -194,9 +196,10 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, links: str = "
     * ids_a, ids_b: token ids.
     * ends_a, ends_b: place (from 0) of the last token of every group; a group
       reaches from one byte where both tokenizers end a token to the next.
-    * links_a, links_b: places of the tokens of every link, linked_a, linked_b
-      their ids.  ``links`` says which tokens are linked: those that ``end`` at
-      the same byte, that ``overlap`` in any byte, or that share a ``group``.
+    * links_a, links_b: places of the tokens of every link.  ``links`` says
+      which tokens are linked: those that ``end`` at the same byte, that
+      ``overlap`` in any byte, or that share a ``group``.
+    * id_pairs: the ids of every link's tokens, as bytes (32 bits each).
     * groups: the groups written as ``a1,a2|b1;a3|b2,b3``, and groups_sha256
       the digest of that, empty without tokens.
 
@@ -214,24 +217,43 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str, links: str = "
             for begun, texts in batches_of(batch.column("text")):
                 found = align_batch(texts, *files, links)
                 made = {n: pa.ListArray.from_arrays(pa.array(found[n][1], pa.int32()), pa.array(found[n][0], pa.int32())) for n in ARRAYS if n in columns}
+                if "id_pairs" in columns:
+                    pairs, cuts = found["id_pairs"]
+                    made["id_pairs"] = pa.array([p.tobytes() for p in np.split(pairs.astype("<i4"), cuts[1:-1])], pa.binary())
                 if {"groups", "groups_sha256"} & set(columns):
                     written = tokenizers(*files)[3]
-                    parts = zip(*(np.split(values, cuts[1:-1]) for values, cuts in (found[n] for n in ARRAYS[:4])))
-                    groups = [write_groups(*part, written) for part in parts]
+                    each = zip(*(np.split(values, cuts[1:-1]) for values, cuts in (found[n] for n in ARRAYS[:4])))
+                    groups = [write_groups(*text, written) for text in each]
                     made["groups"] = pa.array(groups if "groups" in columns else [None] * len(groups), pa.string())
                     made["groups_sha256"] = pa.array([hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups], pa.string())
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[begun:begun + len(texts)], *[made[n] for n in columns]], ["doc_id", *columns])
 
-    kinds = [f"{n} {'array<int>' if n in ARRAYS else 'string'}" for n in columns]
+    kinds = [f"{n} {'array<int>' if n in ARRAYS else 'binary' if n == 'id_pairs' else 'string'}" for n in columns]
     return docs.select("doc_id", "text").mapInArrow(work, ", ".join([f"doc_id {docs.schema['doc_id'].dataType.simpleString()}", *kinds]))
 
 
+def linked_ids(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first, last, pairs, starts) for parts of the batch: rows, all their id pairs as one number each, where each row's begin."""
+    starts = np.concatenate(([0], np.cumsum(pc.binary_length(batch.column("id_pairs")).to_numpy(), dtype=np.int64))) // 8
+    for first, last in parts(starts, LINK_BLOCK):
+        ids = np.frombuffer(b"".join(batch.column("id_pairs")[first:last].to_pylist()), "<i4").astype(np.int64)
+        yield first, last, ids[::2] << 32 | ids[1::2], starts[first:last + 1] - starts[first]
+
+
 def count_pairs(linked: DataFrame) -> DataFrame:
-    """(a, b, n, best): how many links hold each id pair linked, and whether no other ``a`` has more with the same ``b``."""
-    counts = save(linked.select(F.explode(F.arrays_zip("linked_a", "linked_b")).alias("link"))
-                  .groupBy(F.col("link.linked_a").alias("a"), F.col("link.linked_b").alias("b")).agg(F.count("*").alias("n")), "pair-counts")
-    most = counts.groupBy("b").agg(F.max("n").alias("most"))
-    return counts.join(most, "b").select("a", "b", "n", (F.col("n") == F.col("most")).alias("best"))
+    """(pair, n, best): how many links hold each id pair linked, and whether no other pair with the same second id has more.
+
+    A pair is the first id times 2^32, plus the second.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, pairs, _ in linked_ids(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(pairs, return_counts=True)], ["pair", "n"])
+
+    counts = save(linked.select("id_pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts")
+    second = F.expr("pair & 4294967295").alias("second")
+    most = counts.groupBy(second).agg(F.max("n").alias("most"))
+    return counts.select("*", second).join(most, "second").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def add_counts(linked: DataFrame, counts: DataFrame) -> DataFrame:
@@ -239,21 +261,18 @@ def add_counts(linked: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` has about ``PAIR_BLOCK`` rows at most, which every task gets as sorted arrays.
     """
-    table = counts.select((F.col("a").cast("long") * (1 << 32) + F.col("b")).alias("pair"), "n", "best").toArrow().sort_by("pair")
-    pairs, n, best = (table.column(i).to_numpy() for i in range(3))
+    table = counts.select("pair", "n", "best").toArrow().sort_by("pair")
+    known, n, best = (table.column(i).to_numpy() for i in range(3))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = batch.column("linked_a"), batch.column("linked_b")
-            asked = a.flatten().to_numpy().astype(np.int64) * (1 << 32) + b.flatten().to_numpy()
-            at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
-            known = pairs[at] == asked
-            ends = np.concatenate(([0], np.cumsum(a.value_lengths().to_numpy())))
-            for name, values in (("n_best", best[at] & known), ("count_sum", n[at] * known)):
-                sums = np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[ends])
-                place = batch.schema.get_field_index(name)
-                batch = batch.set_column(place, name, pa.array(batch.column(name).to_numpy() + sums))
-            yield batch
+            for first, last, pairs, starts in linked_ids(batch):
+                at, part = np.minimum(np.searchsorted(known, pairs), len(known) - 1), batch.slice(first, last - first)
+                found = known[at] == pairs
+                for name, values in (("n_best", best[at] & found), ("count_sum", n[at] * found)):
+                    sums = np.diff(np.concatenate(([0], np.cumsum(values, dtype=np.int64)))[starts])
+                    part = part.set_column(part.schema.get_field_index(name), name, pa.array(part.column(name).to_numpy() + sums))
+                yield part
 
     return linked.mapInArrow(work, linked.schema)
 
@@ -270,17 +289,16 @@ def link_counts(docs: DataFrame, byte_level_file: str, piece_file: str, links: s
     There can't be more id pairs than two vocabularies allow.  Their counts go
     to the tasks in blocks of bounded size, each in a pass of its own.
     """
-    columns = ("ids_a", "ids_b", "ends_a", "linked_a", "linked_b", "groups_sha256")
-    linked = save(align(docs, byte_level_file, piece_file, links, columns).select(
+    linked = save(align(docs, byte_level_file, piece_file, links, ("ids_a", "ids_b", "ends_a", "id_pairs", "groups_sha256")).select(
         "doc_id", *[F.size(c).cast("long").alias(n) for n, c in (("n_a", "ids_a"), ("n_b", "ids_b"), ("n_groups", "ends_a"))],
-        "groups_sha256", "linked_a", "linked_b", *[F.lit(0).cast("long").alias(n) for n in ("n_best", "count_sum")]), "links")
+        "groups_sha256", "id_pairs", *[F.lit(0).cast("long").alias(n) for n in ("n_best", "count_sum")]), "links")
     counts = save(count_pairs(linked), "counted-pairs")
     blocks = -(-counts.count() // PAIR_BLOCK)
     for block in range(blocks):
-        linked = add_counts(linked, counts.filter(F.pmod(F.xxhash64("a", "b"), F.lit(blocks)) == block))
+        linked = add_counts(linked, counts.filter(F.pmod(F.xxhash64("pair"), F.lit(blocks)) == block))
         if block < blocks - 1:
             linked = save(linked, "counted-links")
-    return linked.select("doc_id", "n_a", "n_b", "n_groups", F.size("linked_a").cast("long").alias("n_links"), "n_best", "count_sum", "groups_sha256")
+    return linked.select("doc_id", "n_a", "n_b", "n_groups", F.expr("length(id_pairs) div 8").alias("n_links"), "n_best", "count_sum", "groups_sha256")
 
 
 def tokenizer_file(name: str) -> str:

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm.runs import within
+from cohortlens.llm.runs import parts, within
 from cohortlens.llm.stages import save
 
 LEAF = 128  # documents scored one by one
@@ -161,14 +161,11 @@ def best_of_tasks(vectors: DataFrame, items: dict[int, np.ndarray], weights: np.
             columns, tf = (batch.column(c).flatten().to_numpy() for c in ("terms", "counts"))
             length = np.repeat(10 + 90 * n * rows // all_terms, np.diff(starts))
             values = weights[columns] * (1_000_000_000 * tf // (1000 * tf + 8 * length))
-            first = 0
-            while first < len(ids):
-                last = max(first + 1, int(np.searchsorted(starts, starts[first] + TREE_TERMS, side="right")) - 1)
+            for first, last in parts(starts, TREE_TERMS):
                 part = slice(starts[first], starts[last])
                 tree = BallTree(starts[first:last + 1] - starts[first], columns[part], values[part], len(weights))
                 for item, own in items.items():
                     tree.search(own, ids[first:last], best[item], least.get(item, 1), count)
-                first = last
         found = [(item, -doc, score) for item, kept in best.items() for score, doc in kept]
         yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["item", "doc_id", "score"])
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import smallest_reachable
-from cohortlens.llm.runs import within
+from cohortlens.llm.runs import parts, within
 from cohortlens.llm.stages import save
 
 BANDS, ROWS = 40, 6  # two sets of similarity 0.85 meet in no band with probability 6e-9
@@ -115,9 +115,8 @@ def similar_pairs(sketch: np.ndarray, size: np.ndarray, bucket: np.ndarray, own:
     ends = np.searchsorted(bucket, bucket, side="right")
     later = ends - np.arange(len(bucket)) - 1
     crossing = np.bincount(bucket, ~own, int(bucket[-1]) + 1)[bucket] > 0
-    found, begun, start = [], np.concatenate(([0], np.cumsum(later))), 0
-    while start < len(later):
-        stop = max(start + 1, int(np.searchsorted(begun, begun[start] + PAIRS, side="right")) - 1)
+    found = []
+    for start, stop in parts(np.concatenate(([0], np.cumsum(later))), PAIRS):
         i = np.repeat(np.arange(start, stop), later[start:stop])
         j = within(np.arange(start, stop) + 1, later[start:stop])
         fits = (100 * np.minimum(size[i], size[j]) >= percent * np.maximum(size[i], size[j])) & (~crossing[i] | (own[i] != own[j]))
@@ -126,7 +125,6 @@ def similar_pairs(sketch: np.ndarray, size: np.ndarray, bucket: np.ndarray, own:
         near, far = bits_allowed(size[i], size[j], percent)
         keep = differ <= far
         found.append((i[keep], j[keep], (differ / np.maximum(far, 1))[keep], (differ <= near)[keep]))
-        start = stop
     i, j, share, sure = (np.concatenate(c) for c in zip(*found))
     # Of the clearly similar pairs keep those that join something new, the most similar first.
     group, kept = np.arange(len(size)), []
@@ -166,9 +164,9 @@ def candidates(sets: DataFrame, percent: int) -> DataFrame:
     crowded = save(member.groupBy("band", "value").agg(
         F.count("*").alias("count"), F.min("node").alias("first"), F.max("node").alias("last"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("sum"))
         .filter("count > 1").groupBy(same).agg(F.min(F.struct("band", "value")).alias("b")).select("b.*", "count"), "buckets")
-    parts = F.ceil(F.col("count") / CHUNK).cast("int")
+    split = F.ceil(F.col("count") / CHUNK).cast("int")
     rows = (member.join(crowded, ["band", "value"]).join(sets.select("node", "n_shingles", "sketch"), "node")
-            .withColumns({"parts": parts, "part": F.pmod(F.xxhash64("node"), parts.cast("long")).cast("int")})
+            .withColumns({"parts": split, "part": F.pmod(F.xxhash64("node"), split.cast("long")).cast("int")})
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("band", "value", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"),
                     (F.col("part") <= F.col("other")).alias("own"), "node", "n_shingles", "sketch"))
