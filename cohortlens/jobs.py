@@ -188,6 +188,13 @@ def ingest_calls_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/tables/calidades")
 
 
+def ingest_split_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``calidades`` table with a row for each alternate allele of a site, instead of dropping such sites."""
+    from cohortlens.plans.alleles import split_alleles
+    calls = ingest.clean_calls(split_alleles(ingest.concatenated_calls(Inputs(spark, tables_dir).call_rows)))
+    return ingest.save_stage(ingest.quality_table(calls).select(*columns("calidades")), work_dir(spark, "split_calidades"), ["id_diseno"])
+
+
 def _calidades_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``calidades`` as a plan over the call rows, for jobs that read it once (nothing to share)."""
     return ingest.ingest_calls(Inputs(spark, tables_dir).call_rows, RELEASE_DATE).calidades
@@ -291,6 +298,28 @@ def cohort_frequency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coverage.frequency_by_year(w.calidades, w.corrida, w.diseno, w.paciente)
 
 
+def cohort_frequency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Frequency of every variant at every level of cohort, counted from an index of carriers."""
+    from cohortlens.plans import carrier_index
+    w = _warehouse(spark, tables_dir)
+    index = carrier_index.add_runs(w.calidades, work_dir(spark, "carrier_index"), new=True)
+    return carrier_index.frequency_by_level(index, w.corrida, w.diseno, w.paciente)
+
+
+def frequency_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact bounds of every variant's share in every cohort, and whether it is certainly common or rare."""
+    from cohortlens.plans import certainty
+    w = _warehouse(spark, tables_dir)
+    return certainty.frequency_certainty(w.calidades, w.corrida, w.diseno, w.paciente)
+
+
+def carrier_growth_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated carriers of every variant after each further year of runs, from merged sketches."""
+    from cohortlens.plans import growth
+    w = _warehouse(spark, tables_dir)
+    return growth.carriers_by_year(w.calidades, w.corrida, work_dir(spark, "carrier_sketches"))
+
+
 def covered_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Frequency of every variant over all designs, among patients whose panel covers it."""
     from cohortlens.plans import coverage
@@ -557,6 +586,13 @@ def warehouse_orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_rows(_warehouse(spark, tables_dir, with_reports=True).tables())
 
 
+def orphan_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered patients and runs that a call file with a mistyped id may belong to."""
+    from cohortlens.operators.similar_ids import suggest_parents
+    calls, inputs = _warehouse(spark, tables_dir).calidades, Inputs(spark, tables_dir)
+    return suggest_parents(calls, inputs.patients, "id_genomica").unionByName(suggest_parents(calls, inputs.runs, "id_corrida"))
+
+
 # ---------------------------------------------------------------- VCF text
 
 

@@ -130,3 +130,21 @@ counts AS (
 )
 SELECT {_VK}, runs, designs, carriers, max_run_share FROM counts JOIN shares USING ({_VK})
 """
+
+COHORT_FREQUENCY_LEVELS_SQL = f"""
+WITH calidades AS ({QUALITY_TABLE_SQL}), diseno AS ({DISENO_SQL}),
+own AS (SELECT id_diseno, lower(empresa) AS e, anio AS a, lower(laboratorio) AS l FROM diseno),
+levels AS (
+    SELECT DISTINCT id_diseno, CASE WHEN m & 1 = 0 THEN e END AS e, CASE WHEN m & 2 = 0 THEN a END AS a, CASE WHEN m & 4 = 0 THEN l END AS l
+    FROM own, range(8) AS masks(m)
+),
+lcalls AS (
+    SELECT q.*, coalesce(e, '-') AS e, coalesce(a, -1) AS a, coalesce(l, '-') AS l
+    FROM calidades q JOIN (SELECT DISTINCT id_corrida, id_diseno FROM runs) USING (id_corrida, id_diseno) JOIN levels USING (id_diseno)
+),
+d AS (SELECT e, a, l, count(DISTINCT id_genomica) AS d FROM lcalls WHERE id_genomica IN (SELECT id_genomica FROM patients) GROUP BY ALL),
+n AS (SELECT e, a, l, {_VK}, count(DISTINCT id_genomica) AS n FROM lcalls WHERE {_QUALITY} GROUP BY ALL)
+SELECT nullif(e, '-') AS empresa, nullif(a, -1) AS anio, nullif(l, '-') AS laboratorio, {_VK}, n AS cantidad_pacientes,
+       coalesce(d, 0) AS pacientes_cohorte, ((20000 * n + d) // (2 * d) + 50) // 100 AS frecuencia
+FROM n LEFT JOIN d USING (e, a, l)
+"""

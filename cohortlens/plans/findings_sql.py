@@ -77,3 +77,21 @@ WAREHOUSE_TYPE_VIOLATIONS_SQL = (
     + "\nUNION ALL\nSELECT 'clinvar', 'clinvar_date', 'type', t, count(*) FROM day\n"
     "WHERE NOT regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}') OR TRY_CAST(t AS DATE) IS NULL GROUP BY ALL"
 )
+
+# Exact numbers of carriers; the job gives estimates of them.
+CARRIER_GROWTH_SQL = f"""
+WITH {_WAREHOUSE},
+years AS (SELECT id_corrida, id_diseno, CASE WHEN bool_and(fecha IS NOT NULL) THEN year(min(fecha)) END AS y FROM runs GROUP BY ALL),
+q AS (SELECT DISTINCT coalesce(y, -1) AS y, {_VK}, id_genomica FROM calidades JOIN years USING (id_corrida, id_diseno) WHERE {_QUALITY})
+SELECT nullif(t.y, -1) AS anio_corrida, {_VK}, count(DISTINCT id_genomica) AS carriers
+FROM (SELECT DISTINCT y FROM q) t JOIN q ON q.y <= t.y GROUP BY ALL
+"""
+
+# Carriers and registered patients of every cohort and variant, without the bounds of the share.
+REGISTERED_CARRIERS_SQL = f"""
+WITH {_WAREHOUSE},
+r AS (SELECT * FROM ccalls WHERE id_genomica IN (SELECT id_genomica FROM patients)),
+d AS (SELECT c_empresa, c_anio, c_laboratorio, count(DISTINCT id_genomica) AS d FROM r GROUP BY ALL)
+SELECT c_empresa AS empresa, c_anio AS anio, c_laboratorio AS laboratorio, {_VK}, count(DISTINCT id_genomica) AS portadores, any_value(d) AS pacientes_cohorte
+FROM r JOIN d USING (c_empresa, c_anio, c_laboratorio) WHERE {_QUALITY} GROUP BY ALL
+"""

@@ -227,3 +227,30 @@ SAMPLE_AND_RUN_SQL = f"""
 SELECT path, {PATIENT_SQL} AS id_genomica, {RUN_SQL} AS id_corrida, {DESIGN_SQL} AS id_diseno
 FROM (SELECT DISTINCT path FROM call_rows)
 """
+
+_ALT_ITEMS = "string_split(ALT, ',')"
+
+
+def _item(column: str, place: str) -> str:
+    return f"string_split({column}, ',')[{place}]"
+
+
+def _shared(side: str, a: str, b: str) -> str:
+    return f"len(list_filter(range(1, least(length({a}), length({b}))), lambda n: {side}({a}, n) = {side}({b}, n)))"
+
+
+# calidades with a row for each alternate allele of a site.
+SPLIT_QUALITY_TABLE_SQL = quality_table_sql(clean_calls_sql(f"""
+WITH s AS ({CONCATENATED_CALLS_SQL}),
+k AS (SELECT *, unnest(range(1, len({_ALT_ITEMS}) + 1)) AS k FROM s WHERE contains(ALT, ',')),
+i AS (SELECT *, {_ALT_ITEMS}[k] AS item FROM k WHERE list_position({_ALT_ITEMS}, {_ALT_ITEMS}[k]) = k),
+e AS (SELECT *, {_shared("right", "REF", "item")} AS e FROM i WHERE item NOT IN ('', '.', '*') AND item IS DISTINCT FROM REF),
+r AS (SELECT *, left(REF, length(REF) - e) AS r, left(item, length(item) - e) AS a FROM e),
+b AS (SELECT *, {_shared("left", "r", "a")} AS b FROM r)
+SELECT * EXCLUDE (k, item, e, r, a, b) REPLACE (
+    POS + b AS POS, substr(r, b + 1) AS REF, substr(a, b + 1) AS ALT,
+    {_item("NR", "k")} AS NR, {_item("NV", "k")} AS NV, {_item("AO", "k")} AS AO,
+    {_item("AD", "1")} || coalesce(',' || {_item("AD", "k + 1")}, '') AS AD,
+    array_to_string(list_transform(CASE WHEN contains(GT, '/') THEN string_split(GT, '/') ELSE string_split(GT, '|') END,
+        lambda g: CASE WHEN g = REF THEN substr(r, b + 1) WHEN g = item THEN substr(a, b + 1) ELSE '.' END), '/') AS GT)
+FROM b UNION ALL SELECT * FROM s WHERE NOT coalesce(contains(ALT, ','), false)"""))

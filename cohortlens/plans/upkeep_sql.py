@@ -146,3 +146,16 @@ def _orphan_check(child: str, parent: str, child_cols: list[str], parent_cols: l
 
 
 WAREHOUSE_ORPHAN_ROWS_SQL = _WITH_TABLES + "\n" + "\nUNION ALL\n".join(_orphan_check(*fk) for fk in FOREIGN_KEYS)
+
+
+def _suggestions(column: str, register: str) -> str:
+    return f"""
+SELECT '{column}' AS column_name, o.id AS orphan, r.id AS suggestion, levenshtein(o.id, r.id)::INTEGER AS distance,
+       CASE WHEN r.id IS NOT NULL THEN r.id IN (SELECT {column} FROM q) END AS has_calls
+FROM (SELECT DISTINCT {column} AS id FROM q WHERE {column} NOT IN (SELECT {column} FROM {register} WHERE {column} IS NOT NULL)) o
+LEFT JOIN (SELECT DISTINCT {column} AS id FROM {register} WHERE {column} IS NOT NULL) r ON levenshtein(o.id, r.id) <= 2"""
+
+
+ORPHAN_ID_SUGGESTIONS_SQL = f"""
+WITH q AS ({QUALITY_TABLE_SQL}) {_suggestions("id_genomica", "patients")} UNION ALL {_suggestions("id_corrida", "runs")}
+"""

@@ -71,6 +71,9 @@ CASES = {
     "pathogenic_findings": (jobs.pathogenic_findings, findings_sql.PATHOGENIC_FINDINGS_SQL),
     "reclassified_findings": (jobs.reclassified_findings, findings_sql.RECLASSIFIED_FINDINGS_SQL),
     "resubmission_plan": (jobs.resubmission_plan, findings_sql.RESUBMISSION_PLAN_SQL),
+    "ingest_split_calls": (jobs.ingest_split_calls, ingest_sql.SPLIT_QUALITY_TABLE_SQL),
+    "cohort_frequency_levels": (jobs.cohort_frequency_levels, cohort_sql.COHORT_FREQUENCY_LEVELS_SQL),
+    "orphan_id_suggestions": (jobs.orphan_id_suggestions, upkeep_sql.ORPHAN_ID_SUGGESTIONS_SQL),
     "warehouse_type_violations": (jobs.warehouse_type_violations, findings_sql.WAREHOUSE_TYPE_VIOLATIONS_SQL),
 }
 
