@@ -1,11 +1,14 @@
 """Recovering who speaks in plain-text transcripts, and writing them as chat turns.
 
 A hidden Markov model reads a transcript line by line.  Its states are the
-roles, each either beginning a turn or going on with it; it sees a line's
-speaker marker ("User:", "[bot]", "A -", or none), its length, whether it asks
-something and whether a blank line is above it.  The model is counted from
-transcripts whose roles are known.  The Viterbi path gives each line its
-role, so turns without a marker are recovered from their neighbours.
+roles, each either beginning a turn or going on with it.  Of a line it sees the
+speaker marker ("User:", "[bot]", "Mary Ann:", or none), its length, whether it
+asks something and whether a blank line is above it.  Of the marker it sees the
+word, which helps if training had it, and what holds for any name: whether it
+is the first, second or a later one of this text, whether the last marker was
+the same, and whether it comes again.  The model is counted from transcripts
+whose roles are known.  The Viterbi path gives each line its role, so turns
+without a marker are recovered from their neighbours.
 """
 
 from __future__ import annotations
@@ -22,9 +25,11 @@ from pyspark.sql import functions as F
 
 ROLES = ("system", "user", "assistant")
 STATES = [(role, begins) for role in ROLES for begins in (True, False)]
-MARKER = re.compile(r"\s*[\[(<*#]{0,3}\s*([^\W\d_]{1,12})\s*[\])>*]{0,3}\s*(?:[:>|-]|(?<=[\])>*]))\s*")
+WORD = r"[^\W_][\w.']{0,15}"
+MARKER = re.compile(rf"\s*[\[(<*#]{{0,3}}\s*({WORD}(?: {WORD}){{0,2}})\s*[\])>*]{{0,3}}\s*(?:[:>|](?!//)|-(?= )|(?<=[\])>*]))\s*")
 SPEAKER_SHARE = 0.01  # of the turns of one role that begin with a marker, for it to name a speaker
 TURN = "<|{role}|>\n{text}<|end|>\n"
+TURN_MARK = re.compile(rf"<(\\*)\|(?=(?:{'|'.join(ROLES)}|end)\|>)")
 
 
 def written_marker(line: str) -> str:
@@ -35,15 +40,17 @@ def written_marker(line: str) -> str:
 
 def features(lines: list[str]) -> list[tuple[tuple[str, str], ...]]:
     """What the model sees of each line that isn't blank: (kind, value) pairs."""
-    seen, blank = [], False
-    for line in lines:
+    markers = [written_marker(line) for line in lines]
+    often, places = Counter(markers), {m: i for i, m in enumerate(dict.fromkeys(m for m in markers if m))}
+    seen, blank, last = [], False, ""
+    for line, marker in zip(lines, markers):
         if not line.strip():
             blank = True
             continue
-        marker = MARKER.match(line)
-        seen.append((("marker", marker[1].lower() if marker else ""), ("length", str(len(line).bit_length())),
+        seen.append((("marker", marker), ("place", str(min(places[marker], 2)) if marker else ""),
+                     ("again", f"{marker == last} {often[marker] > 1}" if marker else ""), ("length", str(len(line).bit_length())),
                      ("asks", str(line.rstrip().endswith("?"))), ("blank", str(blank))))
-        blank = False
+        blank, last = False, marker or last
     return seen
 
 
@@ -52,12 +59,12 @@ class Model:
     start: np.ndarray  # log probabilities of the first state
     step: np.ndarray  # of each next state
     seen: dict[tuple[str, str], np.ndarray]  # of each feature value by state
-    unseen: dict[str, np.ndarray]  # of a value that training didn't have
     speakers: frozenset[str]  # markers that name a speaker, as ``written_marker`` gives them
 
     def roles(self, lines: list[str]) -> list[tuple[str, bool]]:
         """The most probable (role, begins a turn) of every line that isn't blank."""
-        logs = [sum(self.seen.get(f, self.unseen[f[0]]) for f in found) for found in features(lines)]
+        # A value that training didn't have says nothing about the state.
+        logs = [sum((self.seen[f] for f in found if f in self.seen), np.zeros(len(STATES))) for found in features(lines)]
         if not logs:
             return []
         best, back = self.start + logs[0], []
@@ -100,27 +107,50 @@ def fit(examples: Iterable[tuple[list[str], list[str], list[bool]]]) -> Model:
                 step[i, j] = 1e-12
         if not begins:
             start[i] = 1e-12
-    kinds = {"marker", "length", "asks", "blank"}
-    totals = {kind: np.ones(len(STATES)) for kind in kinds}
+    totals = {kind: np.ones(len(STATES)) for kind, _ in counts}
     tables = {f: np.array([c[i] for i in range(len(STATES))], float) + 0.01 for f, c in counts.items()}
     for (kind, _), table in tables.items():
         totals[kind] += table
     speakers = frozenset(m for c in markers.values() for m, n in c.items() if n >= max(2, SPEAKER_SHARE * c.total()))
     return Model(np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
-                 {f: np.log(t / totals[f[0]]) for f, t in tables.items()}, {kind: np.log(0.01 / totals[kind]) for kind in kinds}, speakers)
+                 {f: np.log(t / totals[f[0]]) for f, t in tables.items()}, speakers)
 
 
 def turns(text: str | None, model: Model) -> list[tuple[str, str]]:
-    """(role, text) of every turn, without blank lines and the speaker markers that the model has learnt."""
+    """(role, text) of every turn, without the markers that name its speaker; blank lines stay within a turn.
+
+    A marker names a speaker if the model has learnt it or if it begins several
+    turns of this text, all of one role.
+    """
     lines = (text or "").split("\n")
+    roles = iter(model.roles(lines))
     found: list[tuple[str, list[str]]] = []
-    for line, (role, begins) in zip((x for x in lines if x.strip()), model.roles(lines)):
+    for line in lines:
+        if not line.strip():
+            if found:
+                found[-1][1].append(line)
+            continue
+        role, begins = next(roles)
         if begins or not found:
-            named = written_marker(line) in model.speakers
-            found.append((role, [line[MARKER.match(line).end():] if named else line]))
+            found.append((role, [line]))
         else:
             found[-1][1].append(line)
-    return [(role, "\n".join(said)) for role, said in found]
+    begun = Counter((written_marker(said[0]), role) for role, said in found)
+    sides = Counter(marker for marker, _ in begun)
+    result = []
+    for role, said in found:
+        marker = written_marker(said[0])
+        if marker and (marker in model.speakers or (begun[marker, role] > 1 and sides[marker] == 1)):
+            said[0] = said[0][MARKER.match(said[0]).end():]
+        while said and not said[-1].strip():
+            said.pop()
+        result.append((role, "\n".join(said[1:] if said and not said[0].strip() else said)))
+    return result
+
+
+def written_turn(role: str, text: str) -> str:
+    """A turn in canonical form; turn marks within its text get a backslash, so that no text can begin or end a turn."""
+    return TURN.format(role=role, text=TURN_MARK.sub(r"<\1\\|", text))
 
 
 def fit_transcripts(known: DataFrame, sample: int = 500) -> Model:
@@ -139,7 +169,7 @@ def chat_turns(transcripts: DataFrame, model: Model, text: str = "transcript") -
     @F.arrow_udf("struct<roles: array<string>, chat: string>")
     def parsed(texts: pa.Array) -> pa.Array:
         found = [turns(t.as_py(), model) for t in texts]
-        return pa.array([{"roles": [role for role, _ in f], "chat": "".join(TURN.format(role=role, text=said) for role, said in f)} for f in found],
+        return pa.array([{"roles": [role for role, _ in f], "chat": "".join(written_turn(*turn) for turn in f)} for f in found],
                         pa.struct([("roles", pa.list_(pa.string())), ("chat", pa.string())]))
     return (transcripts.withColumn("_parsed", parsed(F.col(text))).withColumn("roles", F.col("_parsed.roles"))
             .withColumn("n_turns", F.size("roles")).withColumn("chat", F.col("_parsed.chat")).drop("_parsed"))
