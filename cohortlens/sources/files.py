@@ -71,7 +71,7 @@ def read_design_manifest(spark: SparkSession, path: str) -> DataFrame:
 
     cols = {name: column(spellings) for name, spellings in MANIFEST_COLUMNS.items()}
     cols["anio"] = cols["anio"].try_cast("int")
-    cols["laboratorio"] = F.when(F.trim(cols["laboratorio"]) != "", cols["laboratorio"])
+    cols["laboratorio"] = F.when(cols["laboratorio"] != "", cols["laboratorio"])
     return body.select((F.col("line_no") - 1).alias("line_no"), *[v.alias(k) for k, v in cols.items()])
 
 
