@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 from cohortlens.llm import alignment, balltree, imatch, importance, neighbours, oddsketch, packing, pseudonyms, raking, repeats, ring, simhash
 from cohortlens.llm.stages import documents
 
-PSEUDONYM_KEY = "corpus"  # give a secret of your own to ``pseudonyms.pseudonymise`` for texts that leave the house
-
 
 def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymise(documents(spark, tables_dir), PSEUDONYM_KEY)
+    return pseudonyms.pseudonymise(documents(spark, tables_dir), pseudonyms.session_key(spark))
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,26 +11,31 @@ Numbers are checked first: a run of digits counts as a card only with a right
 Luhn digit, as an account only with a right remainder by 97, and a date only
 if it exists.  Check digits are computed anew, so pseudonyms stay valid.
 
-Forms covered, besides e-mail and IPv4 addresses and tokens of 32 to 64 hexadecimal digits:
+Forms covered, besides e-mail, IPv4 and IPv6 addresses, tokens of 32 to 64 hexadecimal digits and
+access keys of 20 characters from AKIA or ASIA on:
 cards of 13 to 19 digits, unbroken or in groups; accounts (IBAN) unbroken or
 in groups of four; social security numbers as 3-2-4 digits; dates as
 yyyy-mm-dd and, with ``/``, ``.`` or ``-``, as day, month and year of four
 digits (month first where only that is a date); phone numbers as 3-3-4 digits,
-ten unbroken digits, or international with ``+`` (or 00 for countries in
+ten unbroken digits, with a leading zero as 2-2-2-2-2, 3-4-4, 4-3-4 or 5-3-3
+digits or the like, or international with ``+`` (or 00 for countries in
 ``NATIONAL_DIGITS``).  Not covered: national numbers in other groups, years of
-two digits and months as words.
+two digits, months as words and other kinds of passwords and keys.
 
 Everything is a column expression.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.stages import bind
 
 ROUNDS = 8
+GROUP = 256  # values whose ends are gathered at once
 
 # How each kind of value looks.  All begin at the start of a word or number; the first kind whose check holds counts.
 START = r"(?<![\p{L}\p{N}_.%-])"
@@ -42,7 +47,9 @@ KNOWN = "|".join(rf"(?:{codes})(?: ?\(0\))?(?:{GAP}[0-9]){{{size}}}" for size, c
 COUNTRY = "1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}"
 KINDS = {
     "email": r"[\p{L}\p{N}_.%+-]++@(?:[A-Za-z0-9-]++\.)+[A-Za-z]{2,}",
-    "token": r"[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "token": r"(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
+    "access key": r"A[KS]IA[0-9A-Z]{16}(?![0-9A-Za-z])",
+    "long address": r"(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![0-9A-Za-z:])",
     "account": r"[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}(?![0-9A-Za-z])",
     "grouped account": r"[A-Z]{2}[0-9]{2}(?: [0-9A-Z]{4}(?![0-9A-Za-z])){2,7}(?: [0-9A-Z]{1,3}(?![0-9A-Za-z]))?",
     "address": r"(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
@@ -52,13 +59,14 @@ KINDS = {
     "card": f"(?:{CARD})(?![0-9])",
     "phone": r"\+?(?:[0-9]{1,3}[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])",
     "international": rf"(?:(?:\+|00)(?:{KNOWN})|\+[1-9](?:{GAP}[0-9]){{7,14}})(?![0-9])",
+    "national": r"0(?:[1-9](?:[ .-][0-9]{2}){4}|[1-9][0-9][ -][0-9]{4}[ -][0-9]{4}|[1-9][0-9]{2,3}[ -][0-9]{3}[ -][0-9]{3,4})(?![0-9]|[ .-][0-9])",
     "ten digits": r"1?[2-9][0-9]{9}(?![0-9]|[.,][0-9])",
     "digits": rf"(?![0-9 -]{{1,18}}[ -](?:{CARD})(?![0-9]))[0-9](?:[ -]?[0-9]){{12,18}}(?![0-9])",  # a card in unusual groups
 }
 ANY = "|".join(KINDS.values())
 WINDOW = 100  # characters that hold any value but an e-mail address, and what is looked at behind it
 # Every such value holds one of these; the test is cheap and spares most texts the full search.
-HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11}| [0-9A-Z]{4})"
+HINT = r"@|[0-9][^A-Za-z\n]{4}|[0-9a-f]{32}|[0-9A-F]{32}|A[KS]IA|[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{0,4}:|[A-Z]{2}[0-9]{2}(?:[0-9A-Z]{11}| [0-9A-Z]{4})"
 
 # Dates permute within the 400 years from 1700-01-01, a whole cycle of the calendar: 146097 = 189 x 773 days.
 FIRST_DAY, DAYS_LEFT, DAYS_RIGHT = "1700-01-01", 189, 773
@@ -83,12 +91,30 @@ def permute_number(value: Column, left: Column, right: Column, key: str) -> Colu
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, turn, lambda s: s["l"] * right + s["r"])
 
 
+# Letters beyond ASCII that change within their own row: the first, and how many follow on each other.
+# Latin capitals and small letters, Latin Extended-A, Greek, Cyrillic, Hebrew, Arabic, kana, Han and Hangul.
+LETTER_ROWS = [(0xC0, 23), (0xD8, 7), (0xDF, 24), (0xF8, 8), (0x100, 128), (0x391, 17), (0x3A3, 7), (0x3B1, 25), (0x410, 32), (0x430, 32),
+               (0x5D0, 27), (0x621, 26), (0x641, 10), (0x3041, 86), (0x30A1, 90), (0x4E00, 20_992), (0xAC00, 11_172)]
+
+
+def _other_letter(char: Column, step: Column) -> Column:
+    """The letter ``step`` places further on in the row of ``char``, or ``char`` if it is in none."""
+    def moved(row: Column) -> Column:
+        first = F.element_at(row, 1)
+        code = F.pmod(F.ascii(char) - first + step, F.element_at(row, 2)) + first
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+    rows = F.from_json(F.lit(str([list(row) for row in LETTER_ROWS])), "array<array<int>>")
+    own = F.filter(rows, lambda row: F.ascii(char).between(F.element_at(row, 1), F.element_at(row, 1) + F.element_at(row, 2) - 1))
+    return F.coalesce(F.get(F.transform(own, moved), F.lit(0)), char)
+
+
 def permute_text(value: Column, key: str, letters: int = 26) -> Column:
     """A permutation that keeps the length and, at each place, the kind of character.
 
     Digits become digits and ASCII letters become letters of the same case
     (only the first ``letters`` of the alphabet, if all of the value's are
-    among them); every other character stays.
+    among them); letters of ``LETTER_ROWS`` change within their row, and every
+    other character stays.
     """
     def shifted(half: Column, other: Column, i: Column) -> Column:
         def one(at: Column, stream: Column) -> Column:
@@ -97,7 +123,7 @@ def permute_text(value: Column, key: str, letters: int = 26) -> Column:
             code = F.ascii(char)
             moved = lambda first, size: F.char(F.pmod(code - first + step, F.lit(size)) + first)
             return (F.when(code.between(48, 57), moved(48, 10)).when(code.between(97, 96 + letters), moved(97, letters))
-                    .when(code.between(65, 64 + letters), moved(65, letters)).otherwise(char))
+                    .when(code.between(65, 64 + letters), moved(65, letters)).when(code > 127, _other_letter(char, step)).otherwise(char))
         places = F.when(F.length(half) > 0, F.sequence(F.lit(1), F.length(half))).otherwise(F.array().cast("array<int>"))
         return bind(_keyed(key, i, other), lambda stream: F.array_join(F.transform(places, lambda at: one(at, stream)), ""))
 
@@ -213,7 +239,20 @@ def _international(found: Column, key: str) -> Column:
     def renewed(digits: Column) -> Column:
         code = F.regexp_extract(digits, f"^(?:00)?(?:{COUNTRY})", 0)
         return F.concat(code, permute_text(F.substr(digits, F.length(code) + 1, F.length(digits)), key))
-    return bind(bind(F.regexp_replace(found, "[^0-9]", ""), renewed), lambda new: _into_mask(found, new))
+    # A bracketed zero is only dialled within the country and no part of the number.
+    plain = F.replace(found, F.lit("(0)"), F.lit("(*)"))
+    return bind(bind(F.regexp_replace(plain, "[^0-9]", ""), renewed), lambda new: F.replace(_into_mask(plain, new), F.lit("(*)"), F.lit("(0)")))
+
+
+def _national(found: Column, key: str) -> Column:
+    """The leading zero stays."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    return bind(F.concat(F.lit("0"), permute_text(F.substr(digits, F.lit(2), F.length(digits)), key)), lambda new: _into_mask(found, new))
+
+
+def _access_key(found: Column, key: str) -> Column:
+    """The first four letters, which tell the kind of key, stay."""
+    return F.concat(F.substring(found, 1, 4), permute_text(F.substr(found, F.lit(5), F.length(found)), key))
 
 
 def _email(found: Column, key: str) -> Column:
@@ -223,7 +262,8 @@ def _email(found: Column, key: str) -> Column:
 
 RULES = {"email": _email, "token": lambda found, key: permute_text(found, key, letters=6), "account": _account,
          "address": _address, "date": _date, "social": permute_text, "card": _card, "phone": _phone, "digits": _card,
-         "grouped account": _grouped_account, "day": _day, "international": _international, "ten digits": _phone}
+         "grouped account": _grouped_account, "day": _day, "international": _international, "ten digits": _phone,
+         "national": _national, "access key": _access_key, "long address": lambda found, key: permute_text(found, key, letters=6)}
 KEYS = {"digits": "card", "grouped account": "account", "day": "date", "international": "phone", "ten digits": "phone"}  # kinds that are another way to write a value of the kind named
 
 
@@ -238,6 +278,30 @@ def pseudonym(window: Column, key: str) -> Column:
     return F.coalesce(*[swap(kind, pattern) for kind, pattern in KINDS.items()])
 
 
+def _left_over(found: Column) -> Column:
+    """For each of ``found`` (size, old), how much of it belongs to a value begun before it: the value's end, or less.
+
+    ``size`` is the length of the text from one place where a value may begin
+    to the next, ``old`` that of the value there (0: none).  Only the rest of
+    the last value is carried along; results gather in groups, so a text with
+    many values takes time in proportion.
+    """
+    none = F.array().cast("array<int>")
+
+    def add(state: Column, one: Column) -> Column:
+        taken = (state["rest"] <= 0) & (one["old"] > 0)
+        rest = F.when(taken, one["old"]).otherwise(F.greatest(state["rest"], F.lit(0))) - one["size"]
+        return F.struct(rest.alias("rest"), F.concat(state["done"], F.array(state["rest"])).alias("done"))
+
+    def add_group(state: Column, first: Column) -> Column:
+        group = F.aggregate(F.slice(found, first, GROUP), F.struct(state["rest"].alias("rest"), none.alias("done")), add)
+        return bind(group, lambda g: F.struct(g["rest"].alias("rest"), F.concat(state["groups"], F.array(g["done"])).alias("groups")))
+
+    firsts = F.when(F.size(found) > 0, F.sequence(F.lit(1), F.size(found), F.lit(GROUP))).otherwise(none)
+    start = F.struct(F.lit(0).alias("rest"), F.array().cast("array<array<int>>").alias("groups"))
+    return F.aggregate(firsts, start, add_group, lambda state: F.flatten(state["groups"]))
+
+
 def _replaced(text: Column, key: str) -> Column:
     """``text`` with its values replaced, and ``n``: how many.
 
@@ -246,30 +310,29 @@ def _replaced(text: Column, key: str) -> Column:
     """
     padded = F.concat(F.lit("\n"), text)  # so the first piece never begins with a value
     windows = F.regexp_extract_all(padded, F.lit(f"{START}(?={ANY})(?=({KINDS['email']}|[\\s\\S]{{1,{WINDOW}}}))"), F.lit(1))
-    swaps = F.transform(windows, lambda w, i: F.struct((i + 2).alias("at"), pseudonym(w, key).alias("swap")))
-    valid = F.filter(swaps, lambda s: s["swap"].isNotNull())
-
-    def between(pieces: Column, first: Column, after: Column) -> Column:
-        return F.array_join(F.slice(pieces, first, after - first), "")
-
-    def apart(pieces: Column, found: Column) -> Column:
-        """Those of ``found`` that don't begin within the one before."""
-        def add(taken: Column, s: Column) -> Column:
-            last = F.get(taken, F.size(taken) - 1)
-            free = (F.size(taken) == 0) | (F.length(between(pieces, last["at"], s["at"])) >= F.length(last["swap"]["old"]))
-            return F.when(free, F.concat(taken, F.array(s))).otherwise(taken)
-        return F.aggregate(found, F.slice(found, 1, 0), add)
-
-    def written(pieces: Column, taken: Column) -> Column:
-        def one(s: Column, i: Column) -> Column:
-            after = F.coalesce(F.get(taken, i + 1)["at"], F.size(pieces) + 1)
-            rest = between(pieces, s["at"], after)
-            return F.concat(s["swap"]["new"], F.substr(rest, F.length(s["swap"]["old"]) + 1, F.length(rest)))
-        start = between(pieces, F.lit(1), F.coalesce(F.get(taken, F.lit(0))["at"], F.size(pieces) + 1))
-        whole = F.concat(start, F.array_join(F.transform(taken, one), ""))
-        return F.struct(F.substr(whole, F.lit(2), F.length(whole)).alias("text"), F.size(taken).alias("n"))
-    return bind(F.split(padded, f"{START}(?={ANY})", -1), lambda pieces: bind(
-        valid, lambda found: bind(apart(pieces, found), lambda taken: written(pieces, taken))))
+
+    def parted(pieces: Column) -> Column:
+        swaps = F.transform(windows, lambda w: pseudonym(w, key))
+        return F.zip_with(F.slice(pieces, 2, F.size(pieces)), swaps, lambda piece, swap: F.struct(
+            piece.alias("piece"), F.length(piece).alias("size"), F.coalesce(F.length(swap["old"]), F.lit(0)).alias("old"), swap["new"].alias("new")))
+
+    def written(first: Column, found: Column, rest: Column) -> Column:
+        taken = F.zip_with(found, rest, lambda f, r: F.struct(((r <= 0) & (f["old"] > 0)).alias("taken"), f.alias("f"), r.alias("r")))
+        one = lambda t: F.when(t["taken"], F.concat(t["f"]["new"], F.substr(t["f"]["piece"], t["f"]["old"] + 1, t["f"]["size"]))).otherwise(
+            F.substr(t["f"]["piece"], F.greatest(t["r"], F.lit(0)) + 1, t["f"]["size"]))
+        return bind(taken, lambda all_: F.struct(F.concat(F.substr(first, F.lit(2), F.length(first)), F.array_join(F.transform(all_, one), "")).alias("text"),
+                                                 F.size(F.filter(all_, lambda t: t["taken"])).alias("n")))
+
+    return bind(F.split(padded, f"{START}(?={ANY})", -1), lambda pieces: bind(parted(pieces), lambda found: bind(
+        _left_over(found), lambda rest: written(F.get(pieces, F.lit(0)), found, rest))))
+
+
+def session_key(spark: SparkSession) -> str:
+    """The secret that the session has as ``spark.cohortlens.pseudonymKey``, or a new random one for this run.
+
+    Whoever has the key can undo pseudonyms.  Values stay linked between runs only under the same key.
+    """
+    return spark.conf.get("spark.cohortlens.pseudonymKey", None) or secrets.token_hex(32)
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -280,8 +343,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     pass through as they are, and values that fail their check stay.  Equal
     rows get equal results.
     """
-    done = docs.withColumn("_done", F.when(F.col(text).rlike(HINT), _replaced(F.col(text), key)))
-    has = F.col("_done.n") > 0
-    return (done.withColumn("n_replaced", F.when(has, F.col("_done.n")).otherwise(0).cast("long"))
-            .withColumn(text, F.when(has, F.col("_done.text")).otherwise(F.col(text)))
-            .drop("_done"))
+    found = F.when(F.col(text).rlike(HINT), _replaced(F.col(text), key))
+    done = docs.select(F.struct(*docs.columns).alias("row"), found.alias("done"))
+    has = F.col("done.n") > 0
+    changed = {text: F.when(has, F.col("done.text")).otherwise(F.col(f"row.`{text}`")),
+               "n_replaced": F.when(has, F.col("done.n")).otherwise(0).cast("long")}
+    names = docs.columns + ["n_replaced"] * ("n_replaced" not in docs.columns)
+    return done.select(*[changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in names])
