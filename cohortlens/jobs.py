@@ -539,6 +539,14 @@ def load_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.save_stage(table, f"{out}/table")
 
 
+def load_warehouse_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven tables written as import files, loaded from them, and what became of their rows."""
+    from cohortlens.plans import table_load
+    out = work_dir(spark, "table_load")
+    table_load.write_import_files(_warehouse(spark, tables_dir, with_reports=True).tables(), f"{out}/import")
+    return table_load.load_tables(spark, f"{out}/import", LOAD_TIME, f"{out}/warehouse")
+
+
 # ---------------------------------------------------------------- rule checks
 
 
@@ -615,6 +623,25 @@ def vcf_to_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.save_stage(calidades, work_dir(spark, "vcf_calidades"))
 
 
+def virtual_panel_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of every VCF that lie in the regions of each panel design."""
+    from cohortlens.plans import new_patients, vcf_load
+    inputs = Inputs(spark, tables_dir)
+    flat = ingest.save_stage(vcf_load.vcf_to_call_table(inputs.vcf_lines), work_dir(spark, "vcf_flat"))
+    found = new_patients.virtual_panel_calls(flat, inputs.panel_manifest, inputs.panel_regions)
+    return found.select("id_diseno", "path", "line_no", "sample", "CHROM", "POS", "REF", "ALT", "FILTER", "SNPEFF_GENE_ID", "CLNSIG", "GT")
+
+
+def rare_variant_shortlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good-quality variants of newly sequenced patients that under 1% of the other patients carry."""
+    from cohortlens.plans import new_patients, vcf_load
+    inputs = Inputs(spark, tables_dir)
+    flat = ingest.save_stage(vcf_load.vcf_to_call_table(inputs.vcf_lines), work_dir(spark, "vcf_flat"))
+    new = ingest.save_stage(vcf_load.vcf_to_stage_two(flat, design_id=1), work_dir(spark, "new_calls"))
+    hospital = ingest.save_stage(_calidades_once(spark, tables_dir), work_dir(spark, "calidades"))
+    return new_patients.rare_variant_shortlist(new, hospital)
+
+
 # ---------------------------------------------------------------- the whole loop
 
 

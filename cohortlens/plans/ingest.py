@@ -116,10 +116,12 @@ def usable_for_tables(stage_two: DataFrame) -> DataFrame:
     return stage_two.filter(filters.allele_length_ok(F.col("REF"), F.col("ALT")))
 
 
-def quality_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, keep_origin: bool = False) -> DataFrame:
+def quality_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, keep_origin: bool = False,
+                  also: Sequence[str] = ()) -> DataFrame:
     """``calidades``: one row per cleaned call, with no further deduplication.
 
-    ``keep_origin`` appends the call's ``path`` and ``line_no``.
+    ``keep_origin`` appends the call's ``path`` and ``line_no``, ``also`` further
+    columns of the cleaned calls.
     """
     c = F.col
     calls = usable_for_tables(stage_two)
@@ -133,7 +135,7 @@ def quality_table(stage_two: DataFrame, ref_build: str = DEFAULT_REF_BUILD, keep
         F.translate(c("FILTER"), ",", "-").alias("filter"),
         *[c(name) for name in ["haplotypecaller", "freebayes", "samtools", "platypus", "deepvariant"]],
         F.lit(None).cast("timestamp").alias("created_at"),
-        *origin,
+        *origin, *also,
     )
 
 

@@ -104,9 +104,9 @@ def clean_calls_sql(stage_one_sql: str) -> str:
     return _CLEAN_TEMPLATE.replace("__STAGE_ONE__", stage_one_sql)
 
 
-def quality_table_sql(stage_two_sql: str) -> str:
-    """``calidades`` over a stage-two statement."""
-    return _QUALITY_TEMPLATE.replace("__STAGE_TWO__", stage_two_sql)
+def quality_table_sql(stage_two_sql: str, also: str = "") -> str:
+    """``calidades`` over a stage-two statement; ``also`` names further columns of it."""
+    return _QUALITY_TEMPLATE.replace("__STAGE_TWO__", stage_two_sql).replace("__ALSO__", f", {also}" if also else "")
 
 
 # Stage two: reconciled depths, usable calls, flags and ids.
@@ -150,7 +150,7 @@ WITH s2 AS (__STAGE_TWO__)
 SELECT id_genomica, id_corrida, id_diseno, 'hg38' AS ref_build, cromosoma, POS AS posicion, REF AS referencia,
        ALT AS alternativo, {genotype_filled_sql()} AS GT, Ref_depth AS reads_ref, Alt_depth AS reads_alt, DP,
        replace(FILTER, ',', '-') AS filter, haplotypecaller, freebayes, samtools, platypus, deepvariant,
-       CAST(NULL AS TIMESTAMP) AS created_at
+       CAST(NULL AS TIMESTAMP) AS created_at__ALSO__
 FROM s2
 """
 QUALITY_TABLE_SQL = quality_table_sql(CLEAN_CALLS_SQL)

@@ -159,3 +159,25 @@ LEFT JOIN (SELECT DISTINCT {column} AS id FROM {register} WHERE {column} IS NOT
 ORPHAN_ID_SUGGESTIONS_SQL = f"""
 WITH q AS ({QUALITY_TABLE_SQL}) {_suggestions("id_genomica", "patients")} UNION ALL {_suggestions("id_corrida", "runs")}
 """
+
+
+def _load_parts(table: str) -> str:
+    """What becomes of the rows of one table, over its parents' ``loaded_`` rows."""
+    invalid = " OR ".join([f"coalesce(length({c}) > {n}, false)" for c, n in TEXT_LIMITS[table].items()]
+                          + [f"{c} IS NULL" for c in not_null_columns(table)])
+    orphan = " OR ".join([
+        "(" + " AND ".join(f"c.{k} IS NOT NULL" for k in cols) + f" AND NOT EXISTS (SELECT 1 FROM loaded_{parent} p WHERE "
+        + " AND ".join(f"p.{pk} = c.{k}" for k, pk in zip(cols, keys)) + "))"
+        for child, parent, cols, keys in FOREIGN_KEYS if child == table]) or "false"
+    pk = ", ".join(PRIMARY_KEYS[table])
+    return (f"judged_{table} AS MATERIALIZED (SELECT *, CASE WHEN {invalid} THEN 'invalid' WHEN {orphan} THEN 'orphan' END AS reason FROM {table} c),\n"
+            f"loaded_{table} AS MATERIALIZED (SELECT DISTINCT {pk} FROM judged_{table} WHERE reason IS NULL)")
+
+
+_LOAD_ORDER = ("diseno", "paciente", "clinvar", "corrida", "variantes", "reporte_clinvar", "calidades")
+
+LOAD_TABLES_SQL = _WITH_TABLES + ",\n" + ",\n".join(_load_parts(t) for t in _LOAD_ORDER) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows, count(*) FILTER (WHERE reason = 'invalid') AS invalid, "
+    f"count(*) FILTER (WHERE reason = 'orphan') AS orphan, "
+    f"count(*) FILTER (WHERE reason IS NULL) - (SELECT count(*) FROM loaded_{t}) AS repeated, "
+    f"(SELECT count(*) FROM loaded_{t}) AS loaded FROM judged_{t}" for t in _LOAD_ORDER)

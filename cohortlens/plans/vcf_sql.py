@@ -43,7 +43,7 @@ SELECT recs.path, recs.line_no, hdr.sample, {", ".join(f'{v} AS "{k}"' for k, v
 FROM recs LEFT JOIN hdr ON hdr.path = recs.path
 """
 
-_TAGGED = (
+VCF_TAGGED_SQL = (
     "SELECT path, line_no, "
     + ", ".join("POS" if c == "POS" else f'NULLIF("{c}", \'NA\') AS "{c}"' for c in CALL_FILE_COLUMNS)
     + r""", replace(replace(regexp_replace(string_split_regex(path, '[/\\]')[-1], '\.vcf$', ''), '_degvcf_intervar', ''),
@@ -52,4 +52,4 @@ _TAGGED = (
 FROM (""" + VCF_CALL_TABLE_SQL + ")"
 )
 
-VCF_QUALITY_TABLE_SQL = quality_table_sql(clean_calls_sql(concatenated_sql(_TAGGED)))
+VCF_QUALITY_TABLE_SQL = quality_table_sql(clean_calls_sql(concatenated_sql(VCF_TAGGED_SQL)))

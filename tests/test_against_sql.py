@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens import jobs
-from cohortlens.plans import cohort_sql, findings_sql, ingest_sql, naming_sql, panels_sql, submission_sql, upkeep_sql, vcf_sql
+from cohortlens.plans import cohort_sql, findings_sql, ingest_sql, naming_sql, new_patients_sql, panels_sql, submission_sql, upkeep_sql, vcf_sql
 from helpers import data_dir, diff_rows, duck_with_views, sql_rows
 
 CASES = {
@@ -74,6 +74,9 @@ CASES = {
     "ingest_split_calls": (jobs.ingest_split_calls, ingest_sql.SPLIT_QUALITY_TABLE_SQL),
     "cohort_frequency_levels": (jobs.cohort_frequency_levels, cohort_sql.COHORT_FREQUENCY_LEVELS_SQL),
     "orphan_id_suggestions": (jobs.orphan_id_suggestions, upkeep_sql.ORPHAN_ID_SUGGESTIONS_SQL),
+    "load_warehouse_tables": (jobs.load_warehouse_tables, upkeep_sql.LOAD_TABLES_SQL),
+    "virtual_panel_calls": (jobs.virtual_panel_calls, new_patients_sql.VIRTUAL_PANEL_CALLS_SQL),
+    "rare_variant_shortlist": (jobs.rare_variant_shortlist, new_patients_sql.RARE_VARIANT_SHORTLIST_SQL),
     "warehouse_type_violations": (jobs.warehouse_type_violations, findings_sql.WAREHOUSE_TYPE_VIOLATIONS_SQL),
 }
 
