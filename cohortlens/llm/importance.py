@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.llm.stages import packed, unpacked
+
 BINS = 1 << 15  # hashed byte n-grams
 EQUAL, UNEQUAL = BINS, BINS + 1  # further bins: a word repeats the one before it, or not
 BLOCK = 1 << 20  # bytes of a long text looked at together
@@ -131,7 +133,7 @@ def separating_weight(scored: list[tuple[float, int]]) -> float:
     return (edges[at] + edges[at + 1]) / 2 if at else edges[1] - 20
 
 
-def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000, weights: bool = True) -> DataFrame:
     """The documents drawn, with all their columns, ``log_weight`` and ``selection_key`` (both double).
 
     ``labels`` has doc_id and quality (1: good, 0: bad).  At most ``labelled``
@@ -141,12 +143,13 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000) -> Data
     are over the whole corpus.  Texts without three bytes are drawn last;
     labels of unknown documents, null labels and null doc_ids are passed over.
     Without any labels all documents with text are drawn.  Rows that tie with
-    the last one drawn are drawn too.
+    the last one drawn are drawn too.  The two new columns replace any of the
+    same name; without ``weights`` they are left out and all columns stay as they were.
     """
     known = (labels.filter("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("_quality"))
              .orderBy(F.xxhash64(F.lit("label"), "doc_id"), "doc_id").limit(labelled)
              .withColumnRenamed("doc_id", "_id"))
-    marked = docs.join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left")
+    marked = docs.select("doc_id", "text").join(F.broadcast(known), F.col("doc_id") == F.col("_id"), "left")
     counts = count_grams(marked.select("text", F.coalesce(F.col("_quality") == 1, F.lit(False)).alias("good")), "good")
     if counts[1].sum() == 0:
         counts[1] = counts[0]
@@ -155,11 +158,12 @@ def resample(docs: DataFrame, labels: DataFrame, labelled: int = 20_000) -> Data
     least = separating_weight([tuple(r) for r in judged.select("log_weight", "_quality").collect()])
 
     def keyed(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("selection_key", F.col("log_weight") + gumbel("doc_id"))
-    scored = keyed(with_log_weight(docs, ratios))
+        return rows.withColumn("selection_key", F.col("log_weight") + gumbel("row.doc_id"))
+    scored = keyed(with_log_weight(packed(docs), ratios, "row.text"))
     as_long = F.floor(F.col("selection_key") * SCALE).cast("long")
     keys = scored.select(as_long.alias("key"), (F.col("log_weight") >= least).alias("wanted")).persist()
     wanted = keys.filter("wanted").count()
     last = key_of_rank(keys.select("key"), wanted) if wanted else None
     keys.unpersist()
-    return scored.filter(as_long >= F.lit(last)) if wanted else scored.limit(0)
+    drawn = scored.filter(as_long >= F.lit(last)) if wanted else scored.limit(0)
+    return unpacked(drawn, docs.columns, *["log_weight", "selection_key"] * weights)

@@ -21,7 +21,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.stages import whole_text
+from cohortlens.llm.stages import packed, unpacked, whole_text
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +116,8 @@ def keep_scarce_whole(cells: np.ndarray, targets: list[np.ndarray]) -> np.ndarra
     return np.divide(rake(cells, reachable(cells, targets), cells.sum()), cells, out=np.ones_like(cells), where=cells > 0)
 
 
-def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str, float]] | None = None, exact: bool = False) -> DataFrame:
+def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str, float]] | None = None, exact: bool = False,
+        topics: str | None = None, details: bool = True) -> DataFrame:
     """The documents drawn for the target mixture, with all their columns and ``_topic`` and ``keep_probability``.
 
     Tokens are counted as UTF-8 bytes of the text.  ``targets`` has a share
@@ -127,14 +128,20 @@ def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str,
     together.  The share of all tokens that is kept and the largest error of a
     target share are logged, as a warning if the error is over 0.005.  A null source or language is a value of its own; texts that are
     null or empty carry no tokens and go with the others of their cell.
+
+    ``topics`` names the column with each document's topic; without it topics
+    are read off the text by ``TOPICS``.  The two new columns replace any of
+    the same name; without ``details`` they are left out and all columns stay
+    as they were.
     """
     margins = ("source", "lang", "_topic")
-    tagged = docs.withColumn("_topic", topic(whole_text()))
+    text = whole_text("row.text")
+    tagged = packed(docs).select("row", "row.source", "row.lang", (F.col(f"row.`{topics}`") if topics else topic(text)).alias("_topic"))
     named = {c: F.coalesce(F.col(c).cast("string"), F.lit("(none)")) for c in margins}
-    tokens = F.sum(F.octet_length(whole_text())).cast("double").alias("tokens")
+    tokens = F.sum(F.octet_length(text)).cast("double").alias("tokens")
     if targets is None:
         # One row per value of one margin; the rest is pooled before the margins are crossed.
-        by_value = tagged.select(F.explode(F.array(*[F.struct(F.lit(c).alias("margin"), v.alias("value")) for c, v in named.items()])).alias("m"), "text")
+        by_value = tagged.select(F.explode(F.array(*[F.struct(F.lit(c).alias("margin"), v.alias("value")) for c, v in named.items()])).alias("m"), "row")
         totals = by_value.groupBy("m.margin", "m.value").agg(tokens)
         whole = totals.filter(F.col("margin") == "lang").agg(F.sum("tokens")).first()[0] or 0
         large = totals.filter(F.col("tokens") >= 0.005 * whole).collect()  # at most 200 rows for each margin
@@ -157,6 +164,6 @@ def mix(docs: DataFrame, power: float = 0.7, targets: Mapping[str, Mapping[str,
             100 * (shares * cells).sum() / max(cells.sum(), 1), error)
     rows = [(*(row[i] for i in range(3)), float(shares[tuple(place[row[i]] for i, place in enumerate(places))])) for row in counted]
     table = docs.sparkSession.createDataFrame(rows, ", ".join(f"{c} string" for c in pooled) + ", keep_probability double")
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    return (celled.join(F.broadcast(table), list(pooled)).filter(uniform < F.col("keep_probability"))
-            .select(*docs.columns, "_topic", "keep_probability"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("mix"), "row.doc_id", "row.text"), 11) + 0.5) / float(1 << 53)
+    drawn = celled.join(F.broadcast(table), list(pooled)).filter(uniform < F.col("keep_probability"))
+    return unpacked(drawn, docs.columns, *["_topic", "keep_probability"] * details)

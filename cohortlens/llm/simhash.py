@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.components import smallest_reachable
-from cohortlens.llm.stages import save
+from cohortlens.llm.stages import packed, save
 
 LEAST_SAMPLE, SAMPLE = 2_048, 200_000  # fingerprints that shape the upper tree: 64 for each shard within these bounds
 SHARD = 20_000  # fingerprints a shard should hold
@@ -211,10 +211,11 @@ def drop_near_duplicates(docs: DataFrame, bits: int = 2, shingle: int = 3) -> Da
     Same columns as ``docs``.  If several different rows share that doc_id, the
     one with the smallest fingerprint and row hash stays; of equal rows one stays.
     """
-    row = {"_row": F.xxhash64(*docs.columns), "_check": F.xxhash64(F.lit("check"), *docs.columns)}
-    prints = save(fingerprints(docs, shingle, into="_fingerprint").select(
-        "doc_id", F.col("_fingerprint").alias("fingerprint"), *[value.alias(name) for name, value in row.items()]), "fingerprints")
+    values = [F.col(f"row.`{name}`") for name in docs.columns]
+    row = {"_row": F.xxhash64(*values), "_check": F.xxhash64(F.lit("check"), *values)}
+    prints = save(fingerprints(packed(docs), shingle, "row.text").select(
+        "row.doc_id", "fingerprint", *[value.alias(name) for name, value in row.items()]), "fingerprints")
     first = (prints.join(_components(prints, bits), "fingerprint").filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
              .groupBy("component_id", "root").agg(F.min(F.struct("fingerprint", "_row", "_check")).alias("k"))
              .select("k._row", "k._check"))
-    return docs.withColumns(row).join(first, list(row), "left_semi").dropDuplicates(list(row)).drop(*row)
+    return packed(docs).withColumns(row).join(first, list(row), "left_semi").dropDuplicates(list(row)).select("row.*")

@@ -31,6 +31,17 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` with all its columns inside one, ``row``, so that no name of theirs can clash with further columns."""
+    return docs.select(F.struct("*").alias("row"))
+
+
+def unpacked(rows: DataFrame, names: list[str], *added: str) -> DataFrame:
+    """The columns ``names`` out of ``row``, then ``added``, which replace those of the same name."""
+    taken = {name.lower() for name in added}
+    return rows.select(*[F.col(f"row.`{name}`").alias(name) for name in names if name.lower() not in taken], *added)
+
+
 def bind(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)``, with ``value`` computed once however often ``then`` uses it."""
     return F.element_at(F.transform(F.array(value), then), 1)
