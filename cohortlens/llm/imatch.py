@@ -6,14 +6,17 @@ terms whose inverse document frequency lies in a band.  Since at least a
 fixed share of all documents must hold a term, the lexicon's size has a bound
 that doesn't grow with the corpus, and it can be broadcast.
 
-A document's distinct lexicon terms are sorted and hashed once for each of
-several random subsets of the lexicon.  An edit changes only the hashes of
-subsets whose terms it touches, so edited copies still share some.  Subsets
-are of different density, for texts of different length.
+A document's distinct lexicon terms are sorted, and those in each of several
+random subsets of the lexicon are hashed together.  An edit changes only the
+hashes of subsets whose terms it touches, so edited copies still share some.
+Long texts take sparser subsets than short ones, so that a subset holds about
+one term of any text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -21,16 +24,16 @@ from pyspark.sql.window import Window
 from cohortlens.llm.stages import array_constant, bind, whole_text
 
 MIN_SHARE, MAX_SHARE = 0.01, 0.2  # of all documents that hold a lexicon term: IDF between ln(5) and ln(100)
-# (n, m): m subsets that each hold a random one in n lexicon terms.  Long texts need the sparse ones, short texts the dense.
-# ``subset_levels`` adds sparser ones for large lexicons.
-SUBSETS = [(8, 8), (32, 16), (128, 16), (512, 16)]
-MOST = 2  # a subset with more of a text's terms changes with nearly any edit, so it is left out
+SUBSETS = 32  # lexicon subsets of each density
 SPLIT = r"[\x00-/:-@\[-`{-\x7f]+"  # ASCII characters that aren't letters or digits part terms
+# Each two neighbouring characters of scripts that don't part words are a term too.  The first look passes over most others fast.
+PAIRS = r"(?=[^\x00-\u0dff])(?=([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]{2}))"
 
 
 def terms(text: Column) -> Column:
     """The distinct terms of a text as 64-bit hashes; words are lower-cased."""
-    return F.array_distinct(F.transform(F.split(F.lower(text), SPLIT), lambda t: F.xxhash64(t)))
+    found = F.concat(F.split(F.lower(text), SPLIT), F.regexp_extract_all(text, F.lit(PAIRS), F.lit(1)))
+    return F.array_distinct(F.transform(found, lambda t: F.xxhash64(t)))
 
 
 def lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE, max_share: float = MAX_SHARE) -> DataFrame:
@@ -40,49 +43,61 @@ def lexicon(docs: DataFrame, text: str = "text", min_share: float = MIN_SHARE, m
     return held.filter((F.col("count") >= max(2.0, min_share * total)) & (F.col("count") <= max(2.0, max_share * total))).select("term")
 
 
-def subset_levels(size: int) -> list[tuple[int, int]]:
-    """``SUBSETS`` and sparser ones, until even a text with all ``size`` lexicon terms has at most ``MOST`` in a usual subset."""
-    levels = list(SUBSETS)
-    while levels[-1][0] * MOST < size:
-        levels.append((4 * levels[-1][0], levels[-1][1]))
-    return levels
+def among(words: list[int]) -> Callable[[Column], Column]:
+    """Tells whether a term is one of ``words``, by a look at the few that share its place in a constant table."""
+    places: list[list[str]] = [[] for _ in range(len(words) or 1)]
+    for word in words:
+        places[word % len(places)].append(str(word))
+    table = F.split(F.lit(";".join(map(",".join, places))), ";")
+    return lambda term: F.find_in_set(term.cast("string"), F.get(table, F.pmod(term, F.lit(len(places))))) > 0
 
 
-def subset_hashes(found: Column, levels: list[tuple[int, int]]) -> Column:
-    """One hash per subset of the sorted ``found`` terms in it; empty where it holds none or more than ``MOST``."""
-    def level(one_in: int, subsets: int) -> Column:
-        number = lambda t: F.pmod(F.xxhash64(F.lit(one_in), t), F.lit(one_in))
-        inside = F.transform(F.filter(found, lambda t: number(t) < subsets), lambda t: F.struct(number(t).alias("subset"), t.alias("term")))
+def subset_hashes(found: Column, one_in: Column) -> Column:
+    """``one_in``, a colon and a hash for each of ``SUBSETS`` subsets that hold one in so many lexicon terms.
 
-        def one(members: Column, subset: Column) -> Column:
-            return bind(F.filter(members, lambda m: m["subset"] == subset), lambda held: F.when(
-                F.size(held).between(1, MOST), F.right(F.hex(F.xxhash64(held["term"])), F.lit(5))).otherwise(""))
-        return bind(inside, lambda members: F.transform(F.sequence(F.lit(0), F.lit(subsets - 1)), lambda i: one(members, i)))
-    return F.concat(*[level(*size) for size in levels])
+    A hash covers all of the sorted ``found`` terms in its subset; it is empty where there are none.
+    """
+    inside = F.filter(found, lambda t: F.pmod(t, one_in) < SUBSETS)
 
-
-def likeness(a: Column, b: Column) -> Column:
-    """Share of equal hashes among the subsets in which either fingerprint has terms; 1 for equal fingerprints."""
-    pairs = F.arrays_zip(F.split(a, "-").alias("a"), F.split(b, "-").alias("b"))
-    said = F.filter(pairs, lambda p: (p["a"] != "") | (p["b"] != ""))
-    same = F.filter(said, lambda p: p["a"] == p["b"])
-    return F.when(a == b, 1.0).otherwise(F.size(same) / F.greatest(F.size(said), F.lit(1)))
+    def one(members: Column, subset: Column) -> Column:
+        return bind(F.filter(members, lambda t: F.pmod(t, one_in) == subset),
+                    lambda held: F.when(F.size(held) > 0, F.right(F.hex(F.xxhash64(held)), F.lit(5))).otherwise(""))
+    hashes = bind(inside, lambda members: F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: one(members, i)))
+    return F.concat(one_in.cast("string"), F.lit(":"), F.array_join(hashes, "-"))
 
 
 def fingerprint(text: Column, words: list[int]) -> Column:
-    """The hashes of all subsets of the text's ``words`` (a lexicon), joined by ``-``.
+    """The subset hashes of the text's ``words`` (a lexicon) at two densities, parted by ``;``.
+
+    The denser subsets hold between half a term and one on average (fewer in
+    texts of under 16), the sparser half as many.  Texts of which one has up to twice the
+    other's terms thus have a density in common.  A text without any lexicon
+    term has a hash of the whole text instead, so only equal ones of that kind match.
+    """
+    def both(found: Column) -> Column:
+        one_in = F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(F.size(found), F.lit(SUBSETS))))).cast("long")
+        return F.when(F.size(found) > 0, bind(one_in, lambda n: F.concat_ws(";", subset_hashes(found, n), subset_hashes(found, 2 * n))))
+    return F.coalesce(bind(F.array_sort(F.filter(terms(text), among(words))), both), F.concat(F.lit("text:"), F.lower(F.hex(F.xxhash64(text)))))
+
 
-    A text without any lexicon term has a hash of the whole text instead, so
-    only equal ones of that kind match.
+def likeness(a: Column, b: Column) -> Column:
+    """Share of equal hashes among the subsets in which either fingerprint has terms; 1 for equal fingerprints.
+
+    Only densities that both have count; without any the likeness is 0, as one text has over twice the other's terms.
     """
-    found = F.array_sort(F.array_intersect(terms(text), array_constant(words)))
-    return bind(F.array_join(bind(found, lambda f: subset_hashes(f, subset_levels(len(words)))), "-", ""), lambda hashes: F.when(
-        F.translate(hashes, "-", "") != "", hashes).otherwise(F.concat(F.lit("text:"), F.lower(F.hex(F.xxhash64(text))))))
+    def same(_: Column, x: Column, y: Column) -> Column:
+        return F.zip_with(F.split(x, "-"), F.split(y, "-"), lambda p, q: F.when((p != "") | (q != ""), p == q))
+    densities = F.map_zip_with(F.str_to_map(a, F.lit(";"), F.lit(":")), F.str_to_map(b, F.lit(";"), F.lit(":")), same)
+    told = F.array_compact(F.flatten(F.array_compact(F.map_values(densities))))
+    return F.when(a == b, 1.0).otherwise(bind(told, lambda t: F.size(F.filter(t, lambda equal: equal)) / F.greatest(F.size(t), F.lit(1))))
 
 
-def with_next(docs: DataFrame, range_rows: int = 10_000) -> DataFrame:
+def with_next(docs: DataFrame, range_rows: int = 2_000, notes: dict[str, Column] | None = None) -> DataFrame:
     """``docs`` (doc_id, text) with ``next_text``: that of the next smaller doc_id, or of the largest after the last.
 
+    ``notes`` are further columns to work out for each row.  They come along
+    as ``next_...`` too, but those are null in the last row of a range (see below).
+
     Null doc_ids come last, equal ones in the order of their texts.  Rows are
     dealt to ranges of doc_id, so each text moves once; the last row of a
     range finds its successor, the next range's first row, in a small table.
@@ -102,7 +117,9 @@ def with_next(docs: DataFrame, range_rows: int = 10_000) -> DataFrame:
     firsts = (firsts.withColumn("_first", F.coalesce(F.lead("_first").over(after), F.first("_first").over(
         after.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))))
     order = Window.partitionBy("_part").orderBy(F.desc_nulls_last("doc_id"), "text")
-    return (dealt.withColumn("next_text", F.lead("text").over(order))
+    notes = notes or {}
+    return (dealt.repartition("_part").withColumns(notes)
+            .withColumns({f"next_{name}": F.lead(name).over(order) for name in ("text", *notes)})
             .join(F.broadcast(firsts), "_part")
             .withColumn("next_text", F.coalesce("next_text", "_first")).drop("_part", "_first"))
 
@@ -121,11 +138,10 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     words = [row["term"] for row in lexicon(texts).collect()]  # its size has a bound, see above
     size = F.length("text")
     third = F.floor(size / 3).cast("int")
-    prints = (with_next(texts)
+    prints = (with_next(texts, notes={"fingerprint": fingerprint(F.col("text"), words)})
               .withColumn("edited", F.concat(F.substr("text", F.lit(1), size - third), F.substr("next_text", F.lit(1), third)))
-              .select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-                      fingerprint(F.col("text"), words).alias("fingerprint"),
+              .select("doc_id", size.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), "fingerprint",
                       fingerprint(F.col("edited"), words).alias("edited_fingerprint"),
-                      fingerprint(F.col("next_text"), words).alias("next_fingerprint")))
+                      F.coalesce("next_fingerprint", fingerprint(F.col("next_text"), words)).alias("next_fingerprint")))
     return (prints.withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint")))
             .withColumn("near_next", likeness(F.col("fingerprint"), F.col("next_fingerprint"))).drop("next_fingerprint"))
