@@ -27,6 +27,8 @@ RECOMMENDED_CONF = {
     "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
+_work_dirs: list[str] = []  # folders named by ``work_dir`` in this process
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "cohortlens",
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -73,4 +75,20 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark).rstrip("/")
-    return f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+    folder = f"{root}/work/{name}-{uuid.uuid4().hex[:12]}"
+    _work_dirs.append(folder)
+    return folder
+
+
+def remove_work_dirs(spark: SparkSession) -> int:
+    """Deletes the folders that ``work_dir`` has named in this process; returns how many there were to delete.
+
+    Call it once the results are written elsewhere: tables that jobs returned
+    before may still read from these folders.  Those of other processes stay.
+    """
+    jvm, conf, removed = spark._jvm, spark._jsc.hadoopConfiguration(), 0
+    while _work_dirs:
+        path = jvm.org.apache.hadoop.fs.Path(_work_dirs[-1])
+        removed += path.getFileSystem(conf).delete(path, True)
+        _work_dirs.pop()
+    return removed
