@@ -306,6 +306,13 @@ def cohort_frequency_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return carrier_index.frequency_by_level(index, w.corrida, w.diseno, w.paciente)
 
 
+def frequency_vcf_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The frequency of every variant in the whole hospital, written as one sorted VCF file; returns its records."""
+    from cohortlens.plans.frequency_vcf import write_frequency_vcf
+    whole = cohort_frequency_levels(spark, tables_dir).filter("empresa IS NULL AND anio IS NULL AND laboratorio IS NULL")
+    return write_frequency_vcf(whole, f"{work_dir(spark, 'frequency_vcf')}/frequencies.vcf")
+
+
 def frequency_certainty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact bounds of every variant's share in every cohort, and whether it is certainly common or rare."""
     from cohortlens.plans import certainty

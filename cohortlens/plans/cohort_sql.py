@@ -148,3 +148,11 @@ SELECT nullif(e, '-') AS empresa, nullif(a, -1) AS anio, nullif(l, '-') AS labor
        coalesce(d, 0) AS pacientes_cohorte, ((20000 * n + d) // (2 * d) + 50) // 100 AS frecuencia
 FROM n LEFT JOIN d USING (e, a, l)
 """
+
+FREQUENCY_VCF_SQL = f"""
+SELECT row_number() OVER (ORDER BY coalesce(list_position(['1','2','3','4','5','6','7','8','9','10','11','12','13','14','15','16','17','18','19','20','21','22',
+           'X','Y','M'], cromosoma), 26), cromosoma, posicion, referencia, alternativo) AS record_no,
+       concat_ws(chr(9), 'chr' || cromosoma, posicion, '.', referencia, alternativo, '.', '.',
+                 'PATIENTS=' || cantidad_pacientes || ';TOTAL=' || pacientes_cohorte || ';PCT=' || coalesce(frecuencia::BIGINT::VARCHAR, '.')) AS line
+FROM ({COHORT_FREQUENCY_LEVELS_SQL}) WHERE empresa IS NULL AND anio IS NULL AND laboratorio IS NULL
+"""

@@ -17,9 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that ``path`` lies in, and its name there."""
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+
+
 def open_for_writing(path: str) -> pa.NativeFile:
     """A new file at ``path``, its folder made if need be; a repeated task replaces what the first one wrote."""
-    system, name = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+    system, name = file_system(path)
     system.create_dir(name.rpartition("/")[0], recursive=True)
     return system.open_output_stream(name)
 

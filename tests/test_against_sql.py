@@ -73,6 +73,7 @@ CASES = {
     "resubmission_plan": (jobs.resubmission_plan, findings_sql.RESUBMISSION_PLAN_SQL),
     "ingest_split_calls": (jobs.ingest_split_calls, ingest_sql.SPLIT_QUALITY_TABLE_SQL),
     "cohort_frequency_levels": (jobs.cohort_frequency_levels, cohort_sql.COHORT_FREQUENCY_LEVELS_SQL),
+    "frequency_vcf_export": (jobs.frequency_vcf_export, cohort_sql.FREQUENCY_VCF_SQL),
     "orphan_id_suggestions": (jobs.orphan_id_suggestions, upkeep_sql.ORPHAN_ID_SUGGESTIONS_SQL),
     "load_warehouse_tables": (jobs.load_warehouse_tables, upkeep_sql.LOAD_TABLES_SQL),
     "virtual_panel_calls": (jobs.virtual_panel_calls, new_patients_sql.VIRTUAL_PANEL_CALLS_SQL),
