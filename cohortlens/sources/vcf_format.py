@@ -7,8 +7,8 @@ files, in the text they hold).  ``flatten_fields`` turns such rows into the
 flat call table.
 
 * Options: ``path`` is a file, or a folder whose ``.vcf`` and ``.vcf.gz`` files
-  are read, those in subfolders too; ``splitBytes`` is how much of a file one
-  task reads.  Compressed files are read by one task each.
+  are read, those in subfolders too; ``splitBytes`` is how much one task
+  reads: part of a large file or several small ones.  No compressed file is split.
 * Option ``regions`` names what to read, as in ``1:100-200,X``: whole
   chromosomes, or positions of one from the first to the last; other records
   are never handed to Spark.  Filters of a DataFrame aren't passed to the
@@ -45,13 +45,19 @@ BATCH = 10_000  # records handed to Spark at a time
 
 
 @dataclass
-class Split(ds.InputPartition):
+class Split:
     """The lines of ``path`` that begin at ``start`` or later, but before ``end``."""
     path: str
     start: int
     end: int | None
 
 
+@dataclass
+class Share(ds.InputPartition):
+    """What one task reads: a part of a large file, or many small files."""
+    splits: list[Split]
+
+
 def position(text: str | None) -> int | None:
     """A record's POS, or null if it isn't a whole number that fits."""
     if text is None or not re.fullmatch(r"\s*[+-]?[0-9]+\s*", text):
@@ -92,29 +98,36 @@ class VcfReader(ds.DataSourceReader):
         self.path, self.split_bytes = options["path"], int(options.get("splitbytes", SPLIT_BYTES))
         self.regions = regions(options["regions"]) if options.get("regions") else None
 
-    def partitions(self) -> list[Split]:
+    def partitions(self) -> list[Share]:
         system, name = file_system(self.path)
         found = system.get_file_info(name)
         if found.type == fs.FileType.NotFound:
             raise FileNotFoundError(self.path)
         files = [found] if found.type == fs.FileType.File else [
             f for f in system.get_file_info(fs.FileSelector(name, recursive=True)) if f.is_file and f.path.endswith((".vcf", ".vcf.gz"))]
-        splits = []
+        shares: list[Share] = []
+        room = 0  # bytes that the last share can still take
         for file in files:
-            if file.path.endswith(".gz"):
-                splits.append(Split(file.path, 0, None))
-            else:
-                splits += [Split(file.path, at, at + self.split_bytes) for at in range(0, file.size, self.split_bytes)]
-        return splits
+            step = file.size if file.path.endswith(".gz") else self.split_bytes
+            for at in range(0, file.size, max(step, 1)):
+                size = min(step, file.size - at)
+                if size > room:
+                    shares.append(Share([]))
+                    room = self.split_bytes
+                shares[-1].splits.append(Split(file.path, at, None if file.path.endswith(".gz") else at + step))
+                room -= size
+        return shares
 
     def wanted(self, chromosome: str, place: int | None) -> bool:
         if self.regions is None:
             return True
         return any(first is None or (place is not None and first <= place <= last) for first, last in self.regions.get(chromosome, ()))
 
-    def read(self, split: Split | None) -> Iterator[pa.RecordBatch]:
-        if split is None:  # a folder without VCF files
-            return
+    def read(self, share: Share | None) -> Iterator[pa.RecordBatch]:
+        for split in share.splits if share else []:  # none for a folder without VCF files
+            yield from self.records(split)
+
+    def records(self, split: Split) -> Iterator[pa.RecordBatch]:
         system = file_system(self.path)[0]
 
         def opened() -> io.BufferedReader:
