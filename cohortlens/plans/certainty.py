@@ -8,49 +8,66 @@ more would be seen with a small probability, at the upper bound as many or fewer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from math import lgamma
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.broadcast import bounded_broadcast
 from cohortlens.operators.filters import quality_calls
 from cohortlens.plans.cohort import COHORT, carrier_counts, cohort_calls, cohort_of_designs, cohort_sizes
+from cohortlens.plans.ingest import save_stage
 from cohortlens.schemas import VK
+from cohortlens.session import work_dir
 
-HALVINGS = 54  # as many as a double has bits
+STEPS = 100  # far more than are needed: each settles a bit, and soon several
 
 
-def lowest_share(n: Column, d: Column, tail: float) -> Column:
-    """The share at which ``n`` or more of ``d`` have probability ``tail``; 0 if ``n`` is 0.
+def at_least(n: np.ndarray, d: np.ndarray, share: np.ndarray, log_choices: np.ndarray) -> np.ndarray:
+    """Probability of ``n`` or more of ``d`` at a true ``share`` of at most ``n / d``; ``log_choices`` is ln(d choose n).
 
-    Found by halving an interval.  Below ``n / d`` the probabilities of n,
-    n + 1, ... only fall, so some twelve standard deviations of them suffice.
+    The probabilities of n, n + 1, ... are summed as a continued fraction, whose
+    terms needed grow with the square root of ``d`` at most.
     """
-    # Logarithm of the ways to choose n of d.
-    choices = F.aggregate(F.sequence(F.lit(1), n.cast("int")), F.lit(0.0), lambda total, i: total + F.log((d - n + i) / i))
-    last = F.least(d, n + F.ceil(12 * F.sqrt(d)).cast("long") + 20)
-    following = F.when(last > n, F.sequence(n + 1, last)).otherwise(F.array().cast("array<bigint>"))
-
-    def at_least_n(share: Column, logs: Column) -> Column:
-        """Sum of the probabilities of n, n + 1, ..., each from the one before."""
-        one = F.exp(logs + n * F.log(share) + (d - n) * F.log1p(-share))
-        start = F.struct(one.alias("total"), one.alias("one"))
-
-        def add(sums: Column, i: Column) -> Column:
-            new = sums["one"] * (d - i + 1) / i * share / (1 - share)
-            return F.struct((sums["total"] + new).alias("total"), new.alias("one"))
-
-        return F.aggregate(following, start, add, lambda sums: sums["total"])
-
-    def halve(logs: Column) -> Column:
-        def step(range_: Column, _: Column) -> Column:
-            middle = (range_["low"] + range_["high"]) / 2
-            above = at_least_n(middle, logs) > tail
-            return F.struct(F.when(above, range_["low"]).otherwise(middle).alias("low"), F.when(above, middle).otherwise(range_["high"]).alias("high"))
-
-        start = F.struct(F.lit(0.0).alias("low"), (n / d).cast("double").alias("high"))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(HALVINGS)), start, step, lambda r: r["high"])
+    b = d - n + 1
+    c, e = np.ones_like(share), 1 / (1 - (n + b) * share / (n + 1))
+    total, m = e.copy(), 0
+    while True:
+        m += 1
+        for term in (m * (b - m) * share / ((n + 2 * m - 1) * (n + 2 * m)), -(n + m) * (n + b + m) * share / ((n + 2 * m) * (n + 2 * m + 1))):
+            e, c = 1 / (1 + term * e), 1 + term / c
+            total *= e * c
+        if np.all(np.abs(e * c - 1) < 1e-14):
+            return np.exp(log_choices + n * np.log(share) + b * np.log1p(-share)) * total
+
+
+def lowest_share(n: np.ndarray, d: np.ndarray, tail: float) -> np.ndarray:
+    """The share at which ``n`` or more of ``d`` have probability ``tail``; 0 if ``n`` is 0.
 
-    return F.when(n == 0, 0.0).otherwise(F.element_at(F.transform(F.array(choices), halve), 1))
+    Newton's method on the logarithm, kept within an interval that is halved where it would leave it.
+    """
+    found, some = np.zeros(len(n)), n > 0
+    n, d = n[some].astype(float), d[some].astype(float)
+    if len(n):
+        logs = np.array([lgamma(y + 1) - lgamma(x + 1) - lgamma(y - x + 1) for x, y in zip(n, d)])
+        low, high = np.zeros(len(n)), n / d
+        share = (n + 2 - 2 * np.sqrt(n * (d - n) / d + 1)) / (d + 4)  # close by: two standard deviations below
+        for _ in range(STEPS):
+            chance = at_least(n, d, share, logs)
+            above = chance > tail
+            low, high = np.where(above, low, share), np.where(above, share, high)
+            slope = np.exp(logs + np.log(n) + (n - 1) * np.log(share) + (d - n) * np.log1p(-share))
+            with np.errstate(all="ignore"):
+                new = share - np.log(chance / tail) * chance / slope
+            new = np.where((new >= low) & (new <= high), new, (low + high) / 2)
+            done = np.all(np.abs(new - share) <= 1e-13 * share)
+            share = new
+            if done:
+                break
+        found[some] = share
+    return found
 
 
 def add_bounds(counts: DataFrame, n: str, d: str, confidence: float = 0.95) -> DataFrame:
@@ -59,11 +76,18 @@ def add_bounds(counts: DataFrame, n: str, d: str, confidence: float = 0.95) -> D
     They are worked out once for each distinct pair of numbers.
     """
     tail = (1 - confidence) / 2
+
+    @F.pandas_udf("low double, high double")
+    def bounds_of(n: pd.Series, d: pd.Series) -> pd.DataFrame:
+        n, d = n.to_numpy(), d.to_numpy()
+        # As many or fewer carriers are as many or more patients without the variant.
+        return pd.DataFrame({"low": lowest_share(n, d, tail), "high": 1 - lowest_share(d - n, d, tail)})
+
     pairs = counts.select(F.col(n).cast("long").alias("_n"), F.col(d).cast("long").alias("_d")).distinct()
-    # As many or fewer carriers are as many or more patients without the variant.
-    bounds = pairs.select("_n", "_d", lowest_share(F.col("_n"), F.col("_d"), tail).alias("low"),
-                          (1 - lowest_share(F.col("_d") - F.col("_n"), F.col("_d"), tail)).alias("high"))
-    return counts.join(bounded_broadcast(bounds), (counts[n] == bounds["_n"]) & (counts[d] == bounds["_d"])).drop("_n", "_d")
+    # Pairs are few bytes but much work: a given number of parts keeps them from being put into one task.
+    parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = pairs.repartition(parts).withColumn("_bounds", bounds_of("_n", "_d")).select("_n", "_d", "_bounds.low", "_bounds.high")
+    return counts.join(bounded_broadcast(bounds, bounded_by=pairs), (counts[n] == bounds["_n"]) & (counts[d] == bounds["_d"])).drop("_n", "_d")
 
 
 def frequency_certainty(calidades: DataFrame, corrida: DataFrame, diseno: DataFrame, paciente: DataFrame, min_pct: int = 20) -> DataFrame:
@@ -77,5 +101,7 @@ def frequency_certainty(calidades: DataFrame, corrida: DataFrame, diseno: DataFr
     counts = carrier_counts(quality_calls(calls), COHORT).withColumnRenamed("cantidad_pacientes", "portadores")
     share = min_pct / 100
     verdict = F.when(F.col("low") >= share, "common").when(F.col("high") < share, "rare").otherwise("open")
-    bounded = add_bounds(counts.join(F.broadcast(sizes), COHORT), "portadores", "pacientes_cohorte")
+    # Counted once, though read for its pairs of numbers and for its rows.
+    counted = save_stage(counts.join(F.broadcast(sizes), COHORT), work_dir(calidades.sparkSession, "carriers"))
+    bounded = add_bounds(counted, "portadores", "pacientes_cohorte")
     return bounded.select(*COHORT, *VK, "portadores", "pacientes_cohorte", "low", "high", verdict.alias("verdict"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 import itertools
 import math
 import random
+import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlens import jobs
 from cohortlens.operators.similar_ids import similar_ids
 from cohortlens.plans import alleles, carrier_index, findings_sql, ingest
-from cohortlens.plans.certainty import add_bounds
+from cohortlens.plans.certainty import add_bounds, lowest_share
 from cohortlens.plans.duplicates import alike_patients
 from cohortlens.plans.growth import carriers_by_year
 from cohortlens.schemas import CALL_FILE_COLUMNS, VK, columns
@@ -73,6 +75,16 @@ def test_bounds_match_binomial_tails(spark):
     assert (round(known.low, 5), round(known.high, 5)) == (0.06674, 0.65245)
 
 
+def test_bounds_of_large_cohorts_take_little_time():
+    n = np.array([1, 300, 60_000, 299_999, 300_000])
+    began = time.process_time()
+    low = lowest_share(n, np.full(5, 300_000), 0.025)
+    assert time.process_time() - began < 10
+    assert low[0] == pytest.approx(1 - 0.975 ** (1 / 300_000)) and low[-1] == pytest.approx(0.025 ** (1 / 300_000))
+    # Two standard deviations below the share seen, as for a normal distribution.
+    assert low[2] == pytest.approx(0.2 - 1.96 * math.sqrt(0.16 / 300_000), abs=1e-5) and np.all(np.diff(low) > 0)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_certainty_counts_registered_carriers(spark, scale):
     got = jobs.frequency_certainty(spark, data_dir(scale)).collect()
