@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import jobs
 from cohortlens.plans import cohort, ingest
+from cohortlens.session import unsorted_folders
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.ingest_stream import read_stream_table, start_call_ingestion
 from helpers import data_dir, diff_rows
@@ -111,6 +112,18 @@ def test_dedup_limits_groups_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_folders_are_written_without_sorting(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "0")
+    try:
+        with unsorted_folders(spark):
+            assert int(spark.conf.get(name)) > 0
+        assert spark.conf.get(name) == "0"
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_carrier_counts_aggregate_map_side(spark):
     calidades = ingest.ingest_calls(_calls(spark), RELEASE).calidades
     plan = cohort.design_carrier_counts(calidades)._jdf.queryExecution().executedPlan().toString()
