@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.plans import ingest
 from cohortlens.schemas import CALL_ROWS_SCHEMA, columns
+from cohortlens.session import small_scans
 
 BATCH_COLUMN = "batch_id"
 
@@ -50,7 +51,8 @@ def start_call_ingestion(spark: SparkSession, landing: str, table: str, progress
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = quality_rows_of_batch(batch, ref_build)
-        rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        with small_scans(rows.sparkSession):
+            rows.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", progress)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
