@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from cohortlens import jobs
+from cohortlens.operators.dedup import keep_first_of_few
 from cohortlens.plans import cohort, ingest
-from cohortlens.session import unsorted_folders
+from cohortlens.session import compiled_methods, unsorted_folders
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.ingest_stream import read_stream_table, start_call_ingestion
 from helpers import data_dir, diff_rows
@@ -112,6 +113,33 @@ def test_dedup_limits_groups_before_the_shuffle(spark):
     assert plan.count("WindowGroupLimit") >= 2
 
 
+def test_large_tables_move_only_repeated_records(spark, scratch):
+    _calls(spark, "odd").repartition(8).write.parquet(f"{scratch}/calls")
+    calls = spark.read.parquet(f"{scratch}/calls")
+    single = ingest.concatenated_calls(calls)
+    parts = single._jdf.queryExecution().optimizedPlan().children()
+    assert parts.size() == 2 and "Window" not in parts.apply(0).toString() and "Window" in parts.apply(1).toString()
+    expected = ingest.tag_with_sample(ingest.dedup_calls(ingest.null_missing_text(calls))).select(*single.columns)
+    assert not diff_rows(single.collect(), expected.collect())
+
+
+def test_first_of_few_equals_first(spark):
+    # Made-up keys: nulls, copies of whole rows, and keys that differ only in which part is null.
+    rows = [("a", None, 3, "x"), ("a", None, 2, "y"), ("a", None, 2, "y"), (None, "a", 1, "z"), (None, None, 5, "n"), (None, None, 4, "m"), ("b", "c", 1, "o")]
+    df = spark.createDataFrame(rows, "k string, l string, line int, text string")
+    expected = [("a", None, 2, "y"), (None, "a", 1, "z"), (None, None, 4, "m"), ("b", "c", 1, "o")]
+    for most in (10, 0):
+        assert not diff_rows(keep_first_of_few(df, ["k", "l"], ["line"], max_repeated=most).collect(), expected)
+
+
+def test_saved_stages_run_as_compiled_methods(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    with compiled_methods(spark):
+        assert int(spark.conf.get(name)) <= 8000
+    assert spark.conf.get(name) == before
+
+
 def test_folders_are_written_without_sorting(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
