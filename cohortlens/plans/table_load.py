@@ -20,16 +20,19 @@ from cohortlens.operators.broadcast import bounded_broadcast
 from cohortlens.operators.upkeep import conform_table
 from cohortlens.plans.ingest import save_stage
 from cohortlens.schemas import FOREIGN_KEYS, PRIMARY_KEYS, TEXT_LIMITS, columns, not_null_columns, struct
+from cohortlens.session import even_scans, small_scans
 from cohortlens.sources.delimited import read_delimited, write_delimited
 
 LOAD_ORDER = ("diseno", "paciente", "clinvar", "corrida", "variantes", "reporte_clinvar", "calidades")
 REASONS = ("invalid", "orphan", "repeated")
+ROWS_PER_FILE = 200_000  # some 20 MB of calls
 
 
 def write_import_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Writes each table as import files below ``folder``; nulls, empty text, quotes and line breaks survive."""
     for name, table in tables.items():
-        write_delimited(table, f"{folder}/{name}")
+        with small_scans(table.sparkSession), even_scans(table.sparkSession):
+            write_delimited(table, f"{folder}/{name}", rows_per_file=ROWS_PER_FILE)
 
 
 def read_import_file(spark: SparkSession, path: str, table: str, loaded_at) -> DataFrame:

@@ -68,6 +68,15 @@ def test_import_files_load_once(spark, scratch):
         assert spark.read.parquet(f"{scratch}/two/{name}").collect() == spark.read.parquet(f"{scratch}/one/{name}").collect()
 
 
+def test_import_files_are_short(spark, scratch, monkeypatch):
+    monkeypatch.setattr(table_load, "ROWS_PER_FILE", 2)
+    rows = [(f"R{i}", 1, None, None) for i in range(5)]
+    table_load.write_import_files({"corrida": spark.createDataFrame(rows, struct("corrida")).coalesce(1)}, scratch)
+    assert len([name for name in os.listdir(f"{scratch}/corrida") if name.endswith(".csv")]) == 3
+    back = table_load.read_import_file(spark, f"{scratch}/corrida", "corrida", NOW)
+    assert sorted(r.id_corrida for r in back.collect()) == [row[0] for row in rows]
+
+
 def test_report_folder(spark, scratch):
     header = "#VariationID\tSCV\tYour_variant_description_HGVS\tGermline_classification"
     write(f"{scratch}/in/SUB1_report.txt", "##Date: 2024-03-01", header, "77\tSCV1\tNC_1:g.10A>C\tBenign", "78\tSCV2\t\tBenign")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
 
 from pyspark.sql import functions as F
 
 from cohortlens import jobs
 from cohortlens.operators.dedup import keep_first_of_few
 from cohortlens.plans import cohort, ingest
-from cohortlens.session import compiled_methods, unsorted_folders
+from cohortlens.session import METHOD_BYTES, compiled_methods, even_scans, unsorted_folders
 from cohortlens.sources.tables import read_table
 from cohortlens.streaming.ingest_stream import read_stream_table, start_call_ingestion
 from helpers import data_dir, diff_rows
@@ -140,6 +143,32 @@ def test_saved_stages_run_as_compiled_methods(spark):
     assert spark.conf.get(name) == before
 
 
+def test_cleaning_a_large_table_fits_compiled_methods(spark):
+    adaptive = "spark.sql.adaptive.enabled"
+    cleaned = ingest.clean_calls(ingest.tag_with_sample(ingest.dedup_calls(ingest.null_missing_text(_calls(spark)), large=True)))
+    plan, before = io.StringIO(), spark.conf.get(adaptive)
+    spark.conf.set(adaptive, "false")  # otherwise the steps are put together only when they run
+    try:
+        with compiled_methods(spark), contextlib.redirect_stdout(plan):
+            cleaned.explain("codegen")
+    finally:
+        spark.conf.set(adaptive, before)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan.getvalue())]
+    assert sizes and max(sizes) <= METHOD_BYTES
+
+
+def test_small_files_are_dealt_out_by_size(spark, scratch):
+    # Made-up rows: a few large files, which one task would read if the many small ones counted for as much.
+    spark.range(4_000_000, numPartitions=4).write.parquet(f"{scratch}/t")
+    spark.range(36, numPartitions=36).write.mode("append").parquet(f"{scratch}/t")
+
+    def most_rows():
+        return spark.read.parquet(f"{scratch}/t").groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    before = most_rows()
+    with even_scans(spark):
+        assert most_rows() < before / 2
+
+
 def test_folders_are_written_without_sorting(spark):
     name = "spark.sql.maxConcurrentOutputFileWriters"
     before = spark.conf.get(name)
